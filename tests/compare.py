@@ -11,7 +11,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -25,8 +25,10 @@ def _norm(v):
     if isinstance(v, (bool, np.bool_)):
         return str(bool(v))
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().strftime("%Y-%m-%d %H:%M:%S.%f")
+        v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
+        if v.time() == dt.time(0):
+            return v.date().isoformat()
         return v.strftime("%Y-%m-%d %H:%M:%S.%f")
     if isinstance(v, dt.date):
         return v.isoformat()
@@ -51,6 +53,6 @@ def assert_same(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, name: str = "")
     a, b = rows(spark_pdf), rows(duck_pdf)
     if a != b:
         sa, sb = set(a), set(b)
-        only_a = [r for r in a if r not in sb][:5]
-        only_b = [r for r in b if r not in sa][:5]
+        only_a = [r for r in a if r not in sb][:3]
+        only_b = [r for r in b if r not in sa][:3]
         raise AssertionError(f"{name}: spark {len(a)} rows, sql {len(b)} rows\nonly spark: {only_a}\nonly sql: {only_b}")
