@@ -77,12 +77,12 @@ def _sample_candidates(x: np.ndarray, h_share: float, seed: int, starts: int, ke
 
 
 def fit_mcd(df: DataFrame, features: list[str], seed: int = 42, starts: int = 500, sample_rows: int = 1500,
-            keep: int = 3, max_steps: int = 20, accuracy: int = 100000):
+            keep: int = 1, max_steps: int = 6, accuracy: int = 100000, tolerance: float = 1e-6):
     """(location, covariance, h) of the minimum-covariance-determinant fit of ``df``'s ``features``."""
-    n = df.count()
+    pts = df.select(*[F.col(c).cast("double").alias(c) for c in features]).checkpoint(eager=True)
+    n = pts.count()
     p = len(features)
     h = (n + p + 1) // 2
-    pts = df.select(*[F.col(c).cast("double").alias(c) for c in features])
     # a bounded, repeatable sample (at most sample_rows rows) seeds the candidate fits
     sample = pts.withColumn("_h", row_hash(pts, seed)).orderBy("_h", *features).limit(sample_rows).toPandas()
     x = sample[features].to_numpy(dtype=float)
@@ -107,7 +107,7 @@ def fit_mcd(df: DataFrame, features: list[str], seed: int = 42, starts: int = 50
                     sxx[i, j] = sxx[j, i] = sums[f"s_{a}_{features[j]}"]
             new_cov = sxx / m - np.outer(new_mu, new_mu)
             new_det = _det(new_cov)
-            if not new_det < det - 1e-10:
+            if not new_det < det - tolerance:
                 if new_det <= det:
                     mu, cov, det = new_mu, new_cov, new_det
                 break

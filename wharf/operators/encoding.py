@@ -33,27 +33,27 @@ def ordinal_codes(df: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
 def standardise(df: DataFrame, columns: list[str]) -> DataFrame:
     """Columns replaced by (x - mean) / population std (x - mean when std is 0); NULL becomes 0.
 
-    Means and deviations are one aggregate row, joined to every row as a
-    broadcast of that single row.
+    Means and deviations are one aggregate row, used as a single scalar
+    subquery (a struct computed once and shipped to the tasks as a constant).
     """
-    stats = df.agg(*[F.avg(c).alias(f"_m_{c}") for c in columns], *[F.stddev_pop(c).alias(f"_s_{c}") for c in columns])
-    joined = df.crossJoin(F.broadcast(stats))
+    stats = df.select(F.struct(*[F.avg(c).alias(f"m_{c}") for c in columns],
+                               *[F.stddev_pop(c).alias(f"s_{c}") for c in columns]).alias("s")).scalar()
     out = []
     for c in columns:
-        centred = F.col(c) - F.col(f"_m_{c}")
-        z = F.when(F.col(f"_s_{c}") == 0, centred).otherwise(centred / F.col(f"_s_{c}"))
+        centred = F.col(c) - stats[f"m_{c}"]
+        z = F.when(stats[f"s_{c}"] == 0, centred).otherwise(centred / stats[f"s_{c}"])
         out.append(F.coalesce(z, F.lit(0.0)).alias(c))
     rest = [c for c in df.columns if c not in columns]
-    return joined.select(*rest, *out)
+    return df.select(*rest, *out)
 
 
 def minmax_scale(df: DataFrame, columns: list[str]) -> DataFrame:
     """Columns scaled to [0, 1] over all rows ((x - min) / (max - min), 0 when max = min)."""
-    stats = df.agg(*[F.min(c).alias(f"_lo_{c}") for c in columns], *[F.max(c).alias(f"_hi_{c}") for c in columns])
-    joined = df.crossJoin(F.broadcast(stats))
+    stats = df.select(F.struct(*[F.min(c).alias(f"lo_{c}") for c in columns],
+                               *[F.max(c).alias(f"hi_{c}") for c in columns]).alias("s")).scalar()
     out = []
     for c in columns:
-        span = F.col(f"_hi_{c}") - F.col(f"_lo_{c}")
-        out.append(F.when(span == 0, F.lit(0.0)).otherwise((F.col(c) - F.col(f"_lo_{c}")) / span).alias(c))
+        span = stats[f"hi_{c}"] - stats[f"lo_{c}"]
+        out.append(F.when(span == 0, F.lit(0.0)).otherwise((F.col(c) - stats[f"lo_{c}"]) / span).alias(c))
     rest = [c for c in df.columns if c not in columns]
-    return joined.select(*rest, *out)
+    return df.select(*rest, *out)

@@ -230,9 +230,10 @@ def run_summary_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         try:
             df = read_table(spark, data_dir, t)
             inf = numeric_inference(df, t)
-            r = inf.agg(F.max("is_numeric").alias("ok")).crossJoin(df.agg(F.count(F.lit(1)).alias("n"))).first()
-            status = "ok" if r["ok"] else "skipped: no numeric column"
-            rows.append((t, int(r["n"]), status, round(time.time() - start, 3), None))
+            ok = inf.agg(F.max("is_numeric")).first()[0]
+            n = df.count()
+            status = "ok" if ok else "skipped: no numeric column"
+            rows.append((t, int(n), status, round(time.time() - start, 3), None))
         except Exception as exc:  # the run reports the table and goes on
             rows.append((t, None, f"error: {str(exc).splitlines()[0][:200]}", round(time.time() - start, 3), None))
     total = sum(r[1] or 0 for r in rows)

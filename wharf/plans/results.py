@@ -93,7 +93,7 @@ def analysis_documents(results: DataFrame) -> DataFrame:
     flat, _ = findings(results)
     notes, _ = semantic_notes(results)
     key = ["table_name", "run_ts"]
-    count = F.try_cast(F.col("count"), "long")
+    count = F.col("count").try_cast("long")
     items = flat.groupBy(*key).agg(
         F.collect_list(F.when(count > 0, F.struct(F.col("column_key").alias("row_id"), F.lit(True).alias("is_genuine"),
                                                   F.col("issue").alias("reason")))).alias("verified_anomalies"),

@@ -190,9 +190,10 @@ def period_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = N
     stored, new = _stored_and_new(spark, data_dir)
     store = TableStore.for_run(spark, "period_overwrite", out_dir)
     path = f"{store.root}/sellout_by_invoice_date"
-    stored.write.mode("errorifexists").partitionBy("invoice_date").parquet(path)
-    (new.where(F.col("invoice_date").isNotNull()).write.option("partitionOverwriteMode", "dynamic")
-     .mode("overwrite").partitionBy("invoice_date").parquet(path))
+    # one file set per invoice date: rows are clustered by date before the partitioned write
+    stored.repartition("invoice_date").write.mode("errorifexists").partitionBy("invoice_date").parquet(path)
+    (new.where(F.col("invoice_date").isNotNull()).repartition("invoice_date").write
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("invoice_date").parquet(path))
     new.where(F.col("invoice_date").isNull()).write.mode("append").partitionBy("invoice_date").parquet(path)
     return spark.read.parquet(path).select(*TYPED_COLUMNS)
 
