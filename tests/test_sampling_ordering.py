@@ -46,14 +46,16 @@ def test_stratified_sample_allocation(spark):
     got = admissions.stratified_sample(spark, data)
     n_total = len(full)
     n = min(1000, n_total)
-    counts = full["medical_condition"].fillna("\0").value_counts()
-    exact = counts * n / n_total
-    base = exact.astype(int)
-    frac = (exact - base).sort_index()
-    order = sorted(frac.index, key=lambda s: (-frac[s], s))
-    for s in order[: n - base.sum()]:
-        base[s] += 1
-    want = {(None if k == "\0" else k): v for k, v in base.items() if v > 0}
+    counts = {}
+    for v in full["medical_condition"]:
+        key = None if v is None or v != v else v
+        counts[key] = counts.get(key, 0) + 1
+    base = {k: (c * n) // n_total for k, c in counts.items()}
+    frac = {k: c * n / n_total - base[k] for k, c in counts.items()}
+    order = sorted(counts, key=lambda k: (-frac[k], k is not None, k or ""))
+    for k in order[: n - sum(base.values())]:
+        base[k] += 1
+    want = {k: v for k, v in base.items() if v > 0}
     have = {r["stratum"]: r["count"] for r in got.groupBy("stratum").count().collect()}
     assert have == want
     assert got.drop("stratum").exceptAll(spark.createDataFrame(full)).count() == 0

@@ -32,8 +32,9 @@ def _tree_samples(df: DataFrame, id_col: str, features: list[str], trees: int, p
     draws = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(
         t.alias("tree"), F.xxhash64(F.lit(seed), t, F.col(id_col)).bitwiseAND(F.lit(MASK63)).alias("u")))
     kept = F.filter(draws, lambda d: d["u"] <= F.lit(limit))
-    cand = df.select(id_col, *features, F.explode(kept).alias("d")).select(id_col, *features, "d.tree", "d.u")
-    w = Window.partitionBy("tree").orderBy("u", id_col)
+    cand = df.select(id_col, *features, F.explode(kept).alias("_draw")).select(
+        id_col, *features, F.col("_draw.tree").alias("_tree"), F.col("_draw.u").alias("_u"))
+    w = Window.partitionBy("_tree").orderBy("_u", id_col)
     return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r")
 
 
@@ -47,16 +48,16 @@ def fit_forest(df: DataFrame, id_col: str, features: list[str], trees: int = 200
     nfeat = len(features)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = int(pdf["tree"].iloc[0])
+        t = int(pdf["_tree"].iloc[0])
         rng = np.random.default_rng([seed, t])
-        x = pdf.sort_values(["u", id_col])[features].to_numpy(dtype=float)
+        x = pdf.sort_values(["_u", id_col])[features].to_numpy(dtype=float)
         k = max(1, int(round(max_features * nfeat)))
         feats = np.sort(rng.choice(nfeat, size=k, replace=False)) if k < nfeat else None
         f, th, lf, rt, sz = grow_tree(x, rng, limit, feats)
         return pd.DataFrame({"tree": [t], "feature": [f.tolist()], "threshold": [th.tolist()],
                              "left": [lf.tolist()], "right": [rt.tolist()], "size": [sz.tolist()]})
 
-    grown = samples.groupBy("tree").applyInPandas(grow, TREE_SCHEMA)
+    grown = samples.groupBy("_tree").applyInPandas(grow, TREE_SCHEMA)
     forest = [(np.array(r["feature"], dtype=np.int32), np.array(r["threshold"]), np.array(r["left"], dtype=np.int32),
                np.array(r["right"], dtype=np.int32), np.array(r["size"], dtype=np.int64))
               for r in sorted(grown.collect(), key=lambda r: r["tree"])]
