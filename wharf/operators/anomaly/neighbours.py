@@ -92,9 +92,18 @@ def nearest_neighbours(df: DataFrame, id_col: str, features: list[str], k: int,
         return F.explode(F.sequence(F.lit(0), sub_map[cell_col] - 1))
 
     def knn_round(queries: DataFrame) -> DataFrame:
-        both = data.unionByName(queries.select("_id", *features, "_cell", "_sub", F.lit(1).alias("_role")))
-        return both.groupBy("_cell", "_sub").applyInPandas(lambda pdf: _local_knn(pdf, features, k),
-                                                            "qid bigint, nid bigint, dist double")
+        # queries of a cell are cut into blocks too, so a group holds at most
+        # block_rows data points and block_rows queries, even for a hot cell
+        per_cell = {r["_cell"]: r["n"] for r in queries.groupBy("_cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+        q_map = F.create_map(*[x for c, m in per_cell.items()
+                               for x in (F.lit(c), F.lit(max(1, math.ceil(m / max(1, nsub.get(c, 1)) / block_rows))))])
+        nq = F.coalesce(q_map[F.col("_cell")], F.lit(0))
+        data_rep = data.select("*", F.explode(F.sequence(F.lit(0), nq - 1)).alias("_qsub")).where(nq > 0)
+        q = queries.select("_id", *features, "_cell", "_sub", F.lit(1).alias("_role"),
+                           F.pmod(F.xxhash64("_id", "_sub"), nq).cast("int").alias("_qsub"))
+        both = data_rep.unionByName(q)
+        return both.groupBy("_cell", "_sub", "_qsub").applyInPandas(lambda pdf: _local_knn(pdf, features, k),
+                                                                    "qid bigint, nid bigint, dist double")
 
     q1 = located.select("_id", *features, "_cell", blocks_of(F.col("_cell")).alias("_sub"))
     first = _top_k(knn_round(q1), k).checkpoint(eager=True)
