@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wharf.operators.anomaly.itree import grow_tree, height_limit, isolation_scores
+from wharf.operators.grouping import spread_groups
 
 MASK63 = 0x7FFFFFFFFFFFFFFF
 TREE_SCHEMA = ("tree int, feature array<int>, threshold array<double>, left array<int>, right array<int>, "
@@ -29,11 +30,10 @@ TREE_SCHEMA = ("tree int, feature array<int>, threshold array<double>, left arra
 def _tree_samples(df: DataFrame, id_col: str, features: list[str], trees: int, psi: int, n: int, seed: int) -> DataFrame:
     rate = min(1.0, (psi + 10.0 * math.sqrt(psi) + 50.0) / max(n, 1))
     limit = MASK63 if rate >= 1.0 else int(rate * MASK63)
-    draws = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: F.struct(
-        t.alias("tree"), F.xxhash64(F.lit(seed), t, F.col(id_col)).bitwiseAND(F.lit(MASK63)).alias("u")))
-    kept = F.filter(draws, lambda d: d["u"] <= F.lit(limit))
-    cand = df.select(id_col, *features, F.explode(kept).alias("_draw")).select(
-        id_col, *features, F.col("_draw.tree").alias("_tree"), F.col("_draw.u").alias("_u"))
+    # one generated row per (row, tree), filtered at once inside the same code-generated stage
+    u = F.xxhash64(F.lit(seed), F.col("_tree"), F.col(id_col)).bitwiseAND(F.lit(MASK63))
+    cand = (df.select(id_col, *features, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("_tree"))
+            .withColumn("_u", u).where(F.col("_u") <= F.lit(limit)))
     w = Window.partitionBy("_tree").orderBy("_u", id_col)
     return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r")
 
@@ -57,7 +57,7 @@ def fit_forest(df: DataFrame, id_col: str, features: list[str], trees: int = 200
         return pd.DataFrame({"tree": [t], "feature": [f.tolist()], "threshold": [th.tolist()],
                              "left": [lf.tolist()], "right": [rt.tolist()], "size": [sz.tolist()]})
 
-    grown = samples.groupBy("_tree").applyInPandas(grow, TREE_SCHEMA)
+    grown = spread_groups(samples, ["_tree"], trees).groupBy("_tree").applyInPandas(grow, TREE_SCHEMA)
     forest = [(np.array(r["feature"], dtype=np.int32), np.array(r["threshold"]), np.array(r["left"], dtype=np.int32),
                np.array(r["right"], dtype=np.int32), np.array(r["size"], dtype=np.int64))
               for r in sorted(grown.collect(), key=lambda r: r["tree"])]

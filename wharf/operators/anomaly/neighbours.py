@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wharf.operators.grouping import spread_groups
 from wharf.operators.sampling import row_hash
 
 
@@ -101,7 +102,8 @@ def nearest_neighbours(df: DataFrame, id_col: str, features: list[str], k: int,
         data_rep = data.select("*", F.explode(F.sequence(F.lit(0), nq - 1)).alias("_qsub")).where(nq > 0)
         q = queries.select("_id", *features, "_cell", "_sub", F.lit(1).alias("_role"),
                            F.pmod(F.xxhash64("_id", "_sub"), nq).cast("int").alias("_qsub"))
-        both = data_rep.unionByName(q)
+        groups = sum(nsub.get(c, 1) * max(1, math.ceil(m / max(1, nsub.get(c, 1)) / block_rows)) for c, m in per_cell.items())
+        both = spread_groups(data_rep.unionByName(q), ["_cell", "_sub", "_qsub"], groups)
         return both.groupBy("_cell", "_sub", "_qsub").applyInPandas(lambda pdf: _local_knn(pdf, features, k),
                                                                     "qid bigint, nid bigint, dist double")
 

@@ -1,0 +1,45 @@
+"""Materialised results shared by the jobs of one data set.
+
+A model fit (detector scores, ensemble flags) that several jobs read is
+written once to the shared folder under a key made from the job name, the
+input tables' paths, sizes and modification times and a code version;
+later jobs over the same unchanged tables read it back instead of fitting
+again.  A changed table gives a new key, so a stale result is never read.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wharf.session import shared_root
+
+CODE_VERSION = "1"
+
+
+def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [CODE_VERSION]
+    for p in sorted(paths):
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        for status in sorted(fs.listStatus(path), key=lambda s: s.getPath().toString()):
+            parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
+
+
+def materialised(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """``build()`` written once per (name, unchanged inputs) and read back by every later call."""
+    path = f"{shared_root(spark)}/wharf-memo/{name}-{_fingerprint(spark, inputs)}"
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+        return spark.read.parquet(path)
+    # a folder left by an interrupted write is not touched: this run writes beside it
+    target = path if not fs.exists(jvm.org.apache.hadoop.fs.Path(path)) else f"{path}-{uuid.uuid4().hex}"
+    build().write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
