@@ -11,6 +11,7 @@ matrices are the only state brought to the driver.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,55 @@ def mahalanobis_sq(features: list[str], location: np.ndarray, precision: np.ndar
     return out
 
 
+def with_distance(pts: DataFrame, features: list[str], location: np.ndarray, precision: np.ndarray,
+                  keep: list[str] | None = None, out: str = "_d2") -> DataFrame:
+    """``keep`` columns plus the squared Mahalanobis distance, computed in Arrow batches.
+
+    The fit (p + p*p numbers) travels with the function; the generated
+    code of the plan does not change from one concentration step to the
+    next, so nothing is recompiled per step.
+    """
+    keep = keep or features
+    mu, prec = np.asarray(location, dtype=float), np.asarray(precision, dtype=float)
+    types = {f.name: f.dataType.simpleString() for f in pts.schema.fields}
+
+    def distance(batches):
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float) - mu
+            d2 = np.einsum("ij,jk,ik->i", x, prec, x)
+            yield pd.concat([pdf[keep].reset_index(drop=True), pd.Series(d2, name=out)], axis=1)
+
+    schema = ", ".join([f"`{c}` {types[c]}" for c in keep] + [f"`{out}` double"])
+    cols = list(dict.fromkeys(keep + features))
+    return pts.select(*cols).mapInPandas(distance, schema)
+
+
+def _scatter_sums(inside: DataFrame, features: list[str]):
+    """(count, sum of x, sum of x x') of the rows of ``inside``: per-batch sums in Python, one Spark sum."""
+    p = len(features)
+    names = [f"s{i}" for i in range(p)] + [f"q{i}_{j}" for i in range(p) for j in range(i, p)]
+
+    def sums(batches):
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            row = {"n": float(len(x))}
+            s = x.sum(axis=0)
+            q = x.T @ x
+            row.update({f"s{i}": s[i] for i in range(p)})
+            row.update({f"q{i}_{j}": q[i, j] for i in range(p) for j in range(i, p)})
+            yield pd.DataFrame([row])
+
+    schema = ", ".join(["n double"] + [f"{c} double" for c in names])
+    total = inside.select(*features).mapInPandas(sums, schema).agg(
+        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in names]).first()
+    sx = np.array([total[f"s{i}"] for i in range(p)])
+    sxx = np.zeros((p, p))
+    for i in range(p):
+        for j in range(i, p):
+            sxx[i, j] = sxx[j, i] = total[f"q{i}_{j}"]
+    return total["n"], sx, sxx
+
+
 def _fit(x: np.ndarray):
     mu = x.mean(axis=0)
     cov = np.cov(x, rowvar=False, bias=True).reshape(x.shape[1], x.shape[1])
@@ -40,8 +90,12 @@ def _det(cov: np.ndarray) -> float:
 
 
 def _c_steps(x: np.ndarray, h: int, mu, cov, steps: int):
-    """Concentration steps: refit on the h rows closest under the current fit (never raises the determinant)."""
-    det = _det(cov)
+    """Concentration steps: refit on the h rows of ``x`` closest under the current fit.
+
+    Within one data set a step never raises the determinant; the starting
+    fit may come from other rows, so the first step is always taken.
+    """
+    det = np.inf
     for _ in range(steps):
         prec = np.linalg.pinv(cov)
         d = np.einsum("ij,jk,ik->i", x - mu, prec, x - mu)
@@ -60,10 +114,12 @@ def _sample_candidates(x: np.ndarray, h_share: float, seed: int, starts: int, ke
     hs = max(p + 1, int(np.ceil(h_share * m)))
     found = []
     for _ in range(starts):
-        idx = rng.choice(m, size=min(m, p + 1), replace=False)
+        size = min(m, p + 1)
+        idx = rng.choice(m, size=size, replace=False)
         mu, cov = _fit(x[idx])
-        while np.linalg.matrix_rank(cov) < p and len(idx) < m:
-            idx = np.append(idx, rng.choice(np.setdiff1d(np.arange(m), idx), size=1))
+        while np.linalg.slogdet(cov)[0] <= 0 and size < m:
+            size = min(m, size * 2)
+            idx = rng.choice(m, size=size, replace=False)
             mu, cov = _fit(x[idx])
         mu, cov = _c_steps(x, hs, mu, cov, 2)
         found.append((_det(cov), mu, cov))
@@ -77,34 +133,29 @@ def _sample_candidates(x: np.ndarray, h_share: float, seed: int, starts: int, ke
 
 
 def fit_mcd(df: DataFrame, features: list[str], seed: int = 42, starts: int = 500, sample_rows: int = 1500,
-            keep: int = 1, max_steps: int = 6, accuracy: int = 100000, tolerance: float = 1e-6):
+            keep: int = 1, max_steps: int = 4, accuracy: int = 100000, tolerance: float = 1e-6,
+            refine_rows: int = 20000):
     """(location, covariance, h) of the minimum-covariance-determinant fit of ``df``'s ``features``."""
     pts = df.select(*[F.col(c).cast("double").alias(c) for c in features]).checkpoint(eager=True)
     n = pts.count()
     p = len(features)
     h = (n + p + 1) // 2
-    # a bounded, repeatable sample (at most sample_rows rows) seeds the candidate fits
-    sample = pts.withColumn("_h", row_hash(pts, seed)).orderBy("_h", *features).limit(sample_rows).toPandas()
-    x = sample[features].to_numpy(dtype=float)
-    candidates = _sample_candidates(x, h / n, seed, starts, keep)
+    # a bounded, repeatable sample (at most refine_rows rows): random starts run on its first
+    # sample_rows rows, the best starts are refined on all of it, the full table only polishes
+    sample = pts.withColumn("_h", row_hash(pts, seed)).orderBy("_h", *features).limit(refine_rows).toPandas()
+    big = sample[features].to_numpy(dtype=float)
+    candidates = _sample_candidates(big[:sample_rows], h / n, seed, starts, keep)
+    hb = max(p + 1, int(np.ceil(h / n * len(big))))
+    candidates = sorted(((_det(c), mu, c) for mu, c in (_c_steps(big, hb, mu, cov, 100) for _, mu, cov in candidates)),
+                        key=lambda t: t[0])
     best = None
     for _, mu, cov in candidates:
         det = np.inf
         for _ in range(max_steps):
-            d2 = mahalanobis_sq(features, mu, np.linalg.pinv(cov))
-            scored = pts.withColumn("_d2", d2)
-            cut = scored.select(F.percentile_approx("_d2", h / n, accuracy)).scalar()
-            inside = scored.where(F.col("_d2") <= cut)
-            sums = inside.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(f"s_{c}") for c in features],
-                              *[F.sum(F.col(a) * F.col(b)).alias(f"s_{a}_{b}") for i, a in enumerate(features)
-                                for b in features[i:]]).first()
-            m = sums["n"]
-            s = np.array([sums[f"s_{c}"] for c in features])
+            scored = with_distance(pts, features, mu, np.linalg.pinv(cov), features).checkpoint(eager=True)
+            cut = scored.select(F.percentile_approx("_d2", h / n, accuracy)).first()[0]
+            m, s, sxx = _scatter_sums(scored.where(F.col("_d2") <= cut), features)
             new_mu = s / m
-            sxx = np.zeros((p, p))
-            for i, a in enumerate(features):
-                for j in range(i, p):
-                    sxx[i, j] = sxx[j, i] = sums[f"s_{a}_{features[j]}"]
             new_cov = sxx / m - np.outer(new_mu, new_mu)
             new_det = _det(new_cov)
             if not new_det < det - tolerance:

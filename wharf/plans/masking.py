@@ -229,3 +229,35 @@ def masking_violations(spark: SparkSession, data_dir: str, salt: str = DEFAULT_S
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__e").alias("email_hits"), F.col(f"{c}__p").alias("phone_hits"))
         for c in text_cols])).alias("r")).select("r.*")
+
+
+def _tags_sql() -> str:
+    from wharf.plans.profiling import ADMISSION_KINDS, OUTLET_KINDS, SELLOUT_KINDS
+    parts = []
+    for table, kinds in (("admissions", ADMISSION_KINDS), ("outlet_loads", OUTLET_KINDS), ("sellout_lines", SELLOUT_KINDS)):
+        for c, _ in kinds:
+            v = f"trim(CAST({c} AS VARCHAR))"
+            e = f"CAST(count_if(regexp_full_match({v}, '[^@]*@[^@]*\\.[^@]*')) AS DOUBLE) / nullif(count({v}), 0)"
+            p = (f"CAST(count_if(length(regexp_replace({v}, '[^0-9]', '', 'g')) BETWEEN 8 AND 12 "
+                 f"AND NOT regexp_matches({v}, '\\p{{L}}')) AS DOUBLE) / nullif(count({v}), 0)")
+            name = c.lower()
+            contact = f"(coalesce({e}, 0) >= 0.5 OR coalesce({p}, 0) >= 0.5 OR {str(any(x in name for x in CONTACT_NAME_PARTS)).lower()})"
+            static = []
+            if any(x in name for x in PERSONAL_NAME_PARTS):
+                static.append("'PII'")
+            if table == "admissions" and any(x in name for x in HEALTH_NAME_PARTS):
+                static += ["'PHI'", "'HIPAA'"]
+            items = [f"CASE WHEN {contact} THEN 'PII' END", f"CASE WHEN {contact} THEN 'GDPR' END", *static]
+            tags = f"list_sort(list_distinct(list_filter([{', '.join(items)}], lambda x: x IS NOT NULL)))"
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, {e} AS email_ratio, {p} AS phone_ratio, "
+                         f"CAST({tags} AS VARCHAR[]) AS tags FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+SENSITIVE_COLUMN_TAGS_SQL = _tags_sql()
+
+MASKED_TEXT_COLUMNS = ["patient_token", "age_band", "gender", "blood_type", "medical_condition", "hospital",
+                       "admission_type", "medication", "test_results", "email_masked", "phone_masked"]
+MASKING_VIOLATIONS_SQL = "WITH m AS (" + COMPLIANCE_MASKING_RUN_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count_if(regexp_full_match({c}, '[^\\s*]+@[^\\s*]+\\.[^\\s*]+')) AS email_hits, "
+    f"count_if(length(regexp_replace({c}, '[^0-9]', '', 'g')) >= 8) AS phone_hits FROM m" for c in MASKED_TEXT_COLUMNS)

@@ -245,3 +245,39 @@ def run_summary_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     store.overwrite("run_summary", report.where(F.col("table_name") == "ALL"))
     store.overwrite("run_tables", report.where(F.col("table_name") != "ALL"))
     return report
+
+
+def _mismatch_sql() -> str:
+    """DuckDB text of the name/content mismatch check (``{v}`` stands for the value as text)."""
+    dmy = "(regexp_full_match(trim({v}), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND try_strptime(trim({v}), '%d/%m/%Y') IS NOT NULL)"
+    ymd = "(regexp_full_match(trim({v}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(trim({v}), '%Y-%m-%d') IS NOT NULL)"
+    number = ("(regexp_full_match(trim({v}), '[0-9]+(\\.[0-9]+)?-') OR "
+              "regexp_full_match(trim({v}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'))")
+    parts = []
+    for table, kinds in (("sellout_lines", SELLOUT_KINDS), ("outlet_loads", OUTLET_KINDS), ("admissions", ADMISSION_KINDS)):
+        for c, k in kinds:
+            e = expected_kind(c)
+            if e is None:
+                continue
+            if e == "date":
+                ok = "true" if k in ("date", "timestamp") else f"coalesce({dmy} OR {ymd}, false)"
+            elif e == "number":
+                ok = "true" if k in ("int", "double") else f"coalesce({number}, false)"
+            elif e == "email":
+                ok = "regexp_full_match({v}, '[^@]*@[^@]*\\.[^@]*')"
+            elif e == "phone":
+                ok = "length(regexp_replace({v}, '[^0-9]', '', 'g')) BETWEEN 8 AND 12"
+            else:
+                ok = "NOT regexp_matches(trim({v}), '\\s')"
+            text = f"CAST({c} AS VARCHAR)"
+            parts.append(f"""SELECT '{table}' AS table_name, '{c}' AS column_name, '{e}' AS expected_kind,
+  count(*) AS checked, count_if(NOT ({ok.format(v='v')})) AS failing,
+  CAST(count_if(NOT ({ok.format(v='v')})) AS DOUBLE) / count(*) AS fail_ratio,
+  (SELECT list(x ORDER BY x)[1:5] FROM (SELECT DISTINCT {text} AS x FROM {table}
+     WHERE {c} IS NOT NULL AND NOT ({ok.format(v=text)}))) AS samples
+FROM (SELECT {text} AS v FROM {table} WHERE {c} IS NOT NULL)
+HAVING count_if(NOT ({ok.format(v='v')})) > 0""")
+    return "\nUNION ALL\n".join(parts)
+
+
+SEMANTIC_MISMATCH_SQL = _mismatch_sql()

@@ -26,3 +26,12 @@ def required_param(params: DataFrame, name: str) -> Column:
     """Like :func:`param`, but a missing row fails the query."""
     value = param(params, name)
     return F.when(value.isNull(), F.raise_error(F.lit(f"missing parameter {name}"))).otherwise(value)
+
+
+def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Names of the Parquet tables in a data folder (listed through the Hadoop file-system API)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return sorted(n[: -len(".parquet")] for n in names if n.endswith(".parquet"))
