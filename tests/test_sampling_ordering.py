@@ -60,3 +60,11 @@ def test_stratified_sample_allocation(spark):
     assert have == want
     assert got.drop("stratum").exceptAll(spark.createDataFrame(full)).count() == 0
     assert got.where(~F.col("stratum").eqNullSafe(F.col("medical_condition"))).count() == 0
+
+
+def test_dummy_strata_shares(spark):
+    from wharf.operators.sampling import dummy_strata
+    df = spark.range(20000).withColumnRenamed("id", "k")
+    got = {r.stratum: r["count"] for r in dummy_strata(df, 42).groupBy("stratum").count().collect()}
+    assert set(got) == {"A", "B", "C"}
+    assert abs(got["A"] / 20000 - 0.4) < 0.02 and abs(got["B"] / 20000 - 0.3) < 0.02

@@ -1,10 +1,12 @@
-"""Materialised results shared by the jobs of one data set.
-
-A model fit (detector scores, ensemble flags) that several jobs read is
-written once to the shared folder under a key made from the job name, the
-input tables' paths, sizes and modification times and a code version;
-later jobs over the same unchanged tables read it back instead of fitting
-again.  A changed table gives a new key, so a stale result is never read.
+"""Materialised results shared by the jobs of one Spark application.
+
+A model fit (detector scores, ensemble flags) that several jobs of one
+application read is written once to the shared folder under a key made
+from the application id, the job name, the input tables' paths, sizes and
+modification times and a code version; later jobs of the same application
+over the same unchanged tables read it back instead of fitting again.  A
+new application or a changed table gives a new key, so a result is never
+reused across runs or read stale.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ CODE_VERSION = "1"
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [CODE_VERSION]
+    parts = [CODE_VERSION, spark.sparkContext.applicationId]
     for p in sorted(paths):
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)

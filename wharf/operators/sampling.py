@@ -61,3 +61,16 @@ def stratified_sample(df: DataFrame, stratum: str, n: Column, seed: int, max_n:
     alloc = F.broadcast(alloc.where(F.col("_alloc") > 0))
     joined = ranked.join(alloc, ranked[stratum].eqNullSafe(alloc[stratum]))
     return joined.where(F.col("_r") <= F.col("_alloc")).select(*[ranked[c] for c in df.columns])
+
+
+def dummy_strata(df: DataFrame, seed: int, shares=(("A", 0.4), ("B", 0.3), ("C", 0.3)), column: str = "stratum") -> DataFrame:
+    """Adds a made-up stratum for tables without a target: labels by seeded-hash buckets at the given shares."""
+    u = row_hash(df, seed).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / float(0x7FFFFFFFFFFFFFFF)
+    label, edge = F.lit(shares[-1][0]), 0.0
+    bounds = []
+    for name, share in shares[:-1]:
+        edge += share
+        bounds.append((name, edge))
+    for name, upper in reversed(bounds):
+        label = F.when(u < upper, name).otherwise(label)
+    return df.withColumn(column, label)
