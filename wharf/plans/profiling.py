@@ -59,9 +59,12 @@ COLUMN_PROFILE_SQL = ("SELECT * FROM (" + _profile_sql("admissions", ADMISSION_K
                       + _profile_sql("sellout_lines", SELLOUT_KINDS) + ")")
 
 
-def approx_profile(df: DataFrame, table: str, relative_error: float = 0.01) -> DataFrame:
+def approx_profile(df: DataFrame, table: str, relative_error: float = 0.01, accuracy: int = 1000) -> DataFrame:
     """Exact rows and nulls, approximate distinct counts and numeric quartiles, in one aggregate pass.
 
+    Distinct counts have a relative standard error of ``relative_error``;
+    quartile ranks are within N/``accuracy`` of the exact rank.
+
     HyperLogLog++ sketches and quantile summaries merge per task, so the
     pass costs one shuffle of one row per task whatever the table size.
     """
@@ -70,7 +73,7 @@ def approx_profile(df: DataFrame, table: str, relative_error: float = 0.01) -> D
     for c in df.columns:
         aggs += [F.count(c).alias(f"{c}__n"), F.approx_count_distinct(c, relative_error).alias(f"{c}__d")]
         if c in numeric:
-            aggs.append(F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75], 10000).alias(f"{c}__q"))
+            aggs.append(F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q"))
     wide = df.agg(*aggs)
     rows = []
     for c in df.columns:
@@ -229,8 +232,7 @@ def run_summary_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         start = time.time()
         try:
             df = read_table(spark, data_dir, t)
-            inf = numeric_inference(df, t)
-            ok = inf.agg(F.max("is_numeric")).first()[0]
+            ok = numeric_inference(df, t).agg(F.max("is_numeric")).first()[0]
             n = df.count()
             status = "ok" if ok else "skipped: no numeric column"
             rows.append((t, int(n), status, round(time.time() - start, 3), None))
