@@ -85,3 +85,19 @@ def test_mcd_beats_random_subsets(spark):
 def test_quantile_cut_interpolates(spark):
     df = spark.createDataFrame([(float(v),) for v in [5, 1, 3, 2, 4, 4]], "s double")
     assert abs(quantile_cut(df, "s", 0.1) - np.quantile([5, 1, 3, 2, 4, 4], 0.1)) < 1e-12
+
+
+def test_neighbours_with_a_hot_group_of_copies(spark):
+    # made-up points for the test: one feature vector held by 60 rows, k = 5
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(150, 4))
+    x[20:80] = x[3]
+    ids = np.arange(1, len(x) + 1)
+    want_lof, want_nb = _brute_lof(x, ids, 5)
+    nb = nearest_neighbours(_frame(spark, x), "admission_id", ["a", "b", "c", "d"], 5, block_rows=40)
+    got_nb = nb.toPandas().sort_values(["qid", "rank"])
+    assert len(got_nb) == len(x) * 5
+    for q, grp in got_nb.groupby("qid"):
+        assert list(grp["nid"]) == list(ids[want_nb[q - 1]])
+    lof = local_outlier_factor(nb).toPandas().set_index("qid").sort_index()
+    assert np.allclose(lof["lof"].to_numpy(), want_lof, rtol=1e-6)

@@ -55,14 +55,35 @@ def _local_knn(pdf: pd.DataFrame, features: list[str], k: int) -> pd.DataFrame:
 
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("qid").orderBy("dist", "nid")
-    return pairs.dropDuplicates(["qid", "nid"]).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (pairs.dropDuplicates(["qid", "nid"]).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .withColumn("rank", F.col("rank").cast("int")))
 
 
 def nearest_neighbours(df: DataFrame, id_col: str, features: list[str], k: int, seed: int = 42,
                        block_rows: int = 3000) -> DataFrame:
-    """(qid, nid, dist, rank): the k nearest other rows of every row, ties to the smaller id."""
-    spark = df.sparkSession
+    """(qid, nid, dist, rank): the k nearest other rows of every row, ties to the smaller id.
+
+    Rows with identical features are copies for the search: among copies
+    only the k+1 smallest ids can ever be chosen as a neighbour (ties go to
+    the smaller id), so only those take part in the distance search; every
+    further copy simply gets the k smallest ids of its copies at distance 0.
+    The first k+1 ids per feature vector are found with a per-task limited
+    top-k, so a vector held by a third of all rows costs no single task.
+    """
     pts = df.select(F.col(id_col).cast("long").alias("_id"), *[F.col(c).cast("double").alias(c) for c in features])
+    w = Window.partitionBy(*features).orderBy("_id")
+    ranked = pts.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") <= k + 1).checkpoint(eager=True)
+    head = ranked.drop("_copy")
+    tail = pts.join(head.select("_id"), "_id", "left_anti")
+    firsts = ranked.where(F.col("_copy") <= k).select(*features, F.col("_id").alias("nid"), F.col("_copy").alias("rank"))
+    copies = tail.join(firsts, features).select(F.col("_id").alias("qid"), "nid", F.lit(0.0).alias("dist"),
+                                                F.col("rank").cast("int").alias("rank"))
+    return _search(head, features, k, seed, block_rows).unionByName(copies)
+
+
+def _search(pts: DataFrame, features: list[str], k: int, seed: int, block_rows: int) -> DataFrame:
+    """Exact k nearest neighbours among ``pts`` (columns _id and the features) by pivot cells and blocks."""
+    spark = pts.sparkSession
     n = pts.count()
     n_pivots = int(min(256, max(4, n // 4000)))
     # the pivots are a bounded sample (at most 256 rows), drawn by seeded hash
