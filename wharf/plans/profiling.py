@@ -59,11 +59,13 @@ COLUMN_PROFILE_SQL = ("SELECT * FROM (" + _profile_sql("admissions", ADMISSION_K
                       + _profile_sql("sellout_lines", SELLOUT_KINDS) + ")")
 
 
-def approx_profile(df: DataFrame, table: str, relative_error: float = 0.01, accuracy: int = 1000) -> DataFrame:
+def approx_profile(df: DataFrame, table: str, relative_error: float = 0.015, accuracy: int = 1000) -> DataFrame:
     """Exact rows and nulls, approximate distinct counts and numeric quartiles, in one aggregate pass.
 
-    Distinct counts have a relative standard error of ``relative_error``;
-    quartile ranks are within N/``accuracy`` of the exact rank.
+    Distinct counts have a relative standard error of about 1.2% at the
+    default setting (8192 HyperLogLog++ registers), so a 5% error is a
+    four-sigma event; quartile ranks are within N/``accuracy`` of the exact
+    rank.
 
     HyperLogLog++ sketches and quantile summaries merge per task, so the
     pass costs one shuffle of one row per task whatever the table size.
