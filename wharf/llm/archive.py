@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.llm.textbytes import bounded_sample
 from wharf.session import run_folder
 from wharf.sources.tables import read_table
 
@@ -91,10 +92,10 @@ def frame(compressor: zstandard.ZstdCompressor, record: bytes) -> bytes:
     return out
 
 
-def train_dictionary(pages: DataFrame, payload: str) -> bytes:
-    """A dictionary for pages like a bounded sample of these (the smallest hashes); empty if there is next to no text."""
-    text = F.substring(F.col(payload), 1, DICTIONARY_CHARS)
-    sample = pages.where(F.length(payload) > 0).select(text.alias("text")).orderBy(F.xxhash64("text")).limit(DICTIONARY_RECORDS)
+def train_dictionary(pages: DataFrame, key: str, payload: str) -> bytes:
+    """A dictionary for pages like a bounded sample of these; empty if there is next to no text."""
+    text = F.substring(F.coalesce(payload, F.lit("")), 1, DICTIONARY_CHARS)
+    sample = bounded_sample(pages.select(key, text.alias("text")), key, DICTIONARY_RECORDS)
     texts = [warc_record(0, None, None, b"", r["text"].replace(SEPARATOR, "").encode(), "") for r in sample.collect()]
     try:
         dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
@@ -120,7 +121,7 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     that repeat the smallest key are all responses.  Other columns are not
     archived.
     """
-    dictionary, date = train_dictionary(pages, payload), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    dictionary, date = train_dictionary(pages, key, payload), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = with_first_page(pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), F.coalesce(payload, F.lit("")).alias("payload")), least_bytes)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,13 @@ def pieces(texts: pa.Array, overlap: int = 0) -> Iterator[tuple[np.ndarray, np.n
         yield np.concatenate(held), np.array(starts), np.array(rows)
 
 
+def bounded_sample(rows: DataFrame, identity: str, count: int) -> DataFrame:
+    """About ``count`` rows (all, if there are fewer; never over twice as many), drawn by a hash of their identity."""
+    share = min(1.0, count / max(rows.count(), 1))
+    place = F.pmod(F.xxhash64(F.lit("sample"), identity), F.lit(1 << 40))
+    return rows.where(place < int(share * (1 << 40))).limit(2 * count)
+
+
 def sum_vectors(vectors: DataFrame) -> dict[str, np.ndarray]:
     """Sums by ``name`` of the int64 vectors in rows of (name, part, vector).
 
