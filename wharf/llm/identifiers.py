@@ -132,7 +132,11 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, list[str]]:
         best = scored.where(F.col("values") >= SUPPORT).orderBy(F.desc("values"), "context", "kind").limit(PATTERNS).collect()
         fresh = sorted({r["context"] for r in best} - totals.keys())
         if fresh:
-            totals |= dict.fromkeys(fresh, 0) | pair_counts(docs, text, fresh)
+            # texts that can hold identifiers show which pairs are too common; only the others are counted everywhere
+            hits = {c: max(r["hits"] for r in best if r["context"] == c) for c in fresh}
+            least = pair_counts(docs.where(F.col(text).rlike("[0-9@]")), text, fresh)
+            rare = [c for c in fresh if hits[c] >= PRECISION * least.get(c, 0)]
+            totals |= dict.fromkeys(fresh, 0) | least | (pair_counts(docs, text, rare) if rare else {})
         grown = dict(accepted)
         for r in best:
             if r["hits"] >= PRECISION * max(totals[r["context"]], 1):
