@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.llm.rows import bring_back, set_aside
 from wharf.sources.tables import read_table
 
 WINDOW = 13
@@ -179,5 +180,5 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without the documents that repeat benchmark passages."""
-    found = find_passages(docs, read_table(spark, data_dir, "benchmark"), into="_found")
-    return found.where(~is_contaminated("_found")).select(*docs.columns)
+    found = find_passages(set_aside(docs, "text"), read_table(spark, data_dir, "benchmark"))
+    return bring_back(found.where(~is_contaminated()), docs.columns)

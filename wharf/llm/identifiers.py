@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.llm.rows import bring_back, set_aside
 from wharf.session import shared_root
 from wharf.sources.tables import read_table
 
@@ -169,8 +170,8 @@ def find_identifiers(docs: DataFrame, patterns: dict[str, list[str]], text: str
 
     seeds = [named(F.col(f"_{kind}"), kind) for kind in KINDS]
     every = [F.array_sort(F.concat(s, vouched(kind))) for s, kind in zip(seeds, KINDS, strict=True)]
-    spans = with_spans(docs, text)
-    return spans.withColumn(into, F.struct(F.concat(*seeds).alias("seeds"), F.concat(*every).alias("all"))).drop("_loose", *[f"_{k}" for k in KINDS])
+    spans = with_spans(docs.select(F.struct("*").alias("_row"), F.col(text).alias("_text")), "_text")
+    return bring_back(spans, docs.columns, {into: F.struct(F.concat(*seeds).alias("seeds"), F.concat(*every).alias("all"))})
 
 
 def mask_identifiers(text: Column, spans: Column) -> Column:
@@ -208,9 +209,11 @@ def identifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with every identifier in their texts masked, and ``n_chars`` (if there) counted anew."""
-    found = find_identifiers(docs, learn_patterns(docs), into="_found")
-    masked = found.withColumn("text", mask_identifiers(F.col("text"), F.col("_found.all")))
+    found = find_identifiers(set_aside(docs, "text"), learn_patterns(docs))
+    spans = F.col("identifiers.all")
+    masked = found.withColumn("masked", mask_identifiers(F.col("text"), spans))
+    changed = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        changed = F.size("_found.all") > 0
-        masked = masked.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return masked.select(*docs.columns)
+        length = F.length("masked").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.size(spans) > 0, length).otherwise(F.col("_row.n_chars"))
+    return bring_back(masked, docs.columns, changed)

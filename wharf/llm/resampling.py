@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm.textbytes import PIECE, pieces, sum_vectors
+from wharf.llm.rows import bring_back, set_aside
+from wharf.llm.textbytes import PIECE, bounded_sample, pieces, sum_vectors
 from wharf.operators.ordering import global_positions
 from wharf.session import shared_root
 from wharf.sources.tables import read_table
@@ -26,7 +27,7 @@ BUCKET_BITS = 17
 #: Occurrences that the raw model adds to every bucket of the wanted one.
 PRIOR = 4.0
 #: Documents of each label that the models and the sample size are fitted on, at most.
-EXAMPLES = 20_000
+EXAMPLES = 40_000
 #: Weights are divided by this before the Gumbel noise is added; a smaller one leaves less to chance.
 TEMPERATURE = 0.02
 
@@ -143,9 +144,7 @@ def labelled_examples(labels: DataFrame) -> DataFrame:
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).groupBy("doc_id").agg(
         (F.min("quality") == 1).alias("good"), F.coalesce(F.max("toxic"), F.lit(0)).alias("toxic"))
-    draw = F.xxhash64("doc_id", F.lit("examples"))
-    wanted = known.where("good and toxic = 0").orderBy(draw, "doc_id").limit(EXAMPLES)
-    rejected = known.where("not good").orderBy(draw, "doc_id").limit(EXAMPLES)
+    wanted, rejected = (bounded_sample(known.where(which), "doc_id", EXAMPLES // 2) for which in ("good and toxic = 0", "not good"))
     return wanted.unionByName(rejected).select(F.col("doc_id").alias("_example"), F.col("good").alias("_good"))
 
 
@@ -185,5 +184,5 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the resampling draws; ones without words are never drawn."""
     shared_root(spark)
-    weighed, last = weigh_documents(spark, docs, read_table(spark, data_dir, "labels"))
-    return weighed.where(F.col("_key") >= last).select(*docs.columns)
+    weighed, last = weigh_documents(spark, set_aside(docs, "doc_id", "text"), read_table(spark, data_dir, "labels"))
+    return bring_back(weighed.where(F.col("_key") >= last), docs.columns)
