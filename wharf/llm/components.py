@@ -6,21 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def tops(parents: DataFrame) -> DataFrame:
+    """(node, up) with every node's chain of smaller neighbours followed to its end."""
+    while True:
+        above = parents.select(F.col("node").alias("mid"), F.col("up").alias("top"))
+        followed = parents.join(above, F.col("up") == F.col("mid")).select("node", F.col("top").alias("up"), (F.col("top") != F.col("up")).alias("moved")).checkpoint()
+        parents = followed.select("node", "up")
+        if followed.where("moved").isEmpty():
+            return parents
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b); a component is named by its smallest node.
 
-    Every round gives each node the smallest name among its neighbours' and
-    then follows the names, so their number grows with the logarithm of a
-    component's width.
+    Every round joins each node with its smallest neighbour and goes on with
+    the edges that are left between the groups, which shrink fast.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    names = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")).checkpoint()
+    names, left = None, edges.select("a", "b").distinct().checkpoint()
     while True:
-        offered = both.join(names, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("offered"))
-        lower = names.join(offered, F.col("node") == F.col("a")).select("node", F.least("component", "offered").alias("component"), F.col("component").alias("old"))
-        lower = lower.checkpoint()
-        above = lower.select(F.col("node").alias("up"), F.col("component").alias("top"))
-        named = lower.join(above, F.col("component") == F.col("up")).select("node", F.least("component", "top").alias("component"), "old").checkpoint()
-        names = named.select("node", "component")
-        if named.where("component != old").isEmpty():
+        both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        parents = tops(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("up")).checkpoint())
+        if names is None:
+            names = parents.withColumnRenamed("up", "component")
+        else:
+            names = names.join(parents, F.col("component") == parents["node"], "left").select(names["node"], F.coalesce("up", "component").alias("component")).checkpoint()
+        one, other = (parents.select(F.col("node").alias(end), F.col("up").alias(f"{end}_up")) for end in "ab")
+        left = left.join(one, "a").join(other, "b").where("a_up != b_up").select(F.col("a_up").alias("a"), F.col("b_up").alias("b")).distinct().checkpoint()
+        if left.isEmpty():
             return names
