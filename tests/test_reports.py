@@ -6,24 +6,17 @@ from wharf.operators.reports import sales_totals, score_summary
 
 
 def test_score_summary(spark):
-    # five students with five scores each, repeated 2000 times
-    students = [(1, "John", [75, 82, 91, 65, 88]), (2, "Emma", [95, 88, 92, 87, 90]),
-                (3, "Michael", [70, 65, 88, 92, 85]), (4, "Sarah", [89, 91, 95, 88, 85]),
-                (5, "James", [78, 85, 91, 87, 83])] * 2000
-    df = spark.createDataFrame(students, "student_id int, name string, scores array<int>")
-    averages, class_average, grades = score_summary(df, "student_id", "name", "scores")
-    per_student = {r.name: r.average for r in averages.select("name", "average").distinct().collect()}
-    assert per_student == {"John": 80.2, "Emma": 90.4, "Michael": 80.0, "Sarah": 89.6, "James": 84.8}
-    assert averages.count() == 10000
-    assert sorted({r.name for r in averages.where("is_top").collect()}) == ["Emma", "Sarah"]
-    assert abs(class_average.first()[0] - 85.0) < 1e-9
-    assert {r.grade: r.scores for r in grades.collect()} == {"A": 16000, "B": 24000, "C": 6000, "D": 4000}
+    # made-up results of three swimmers; one has two records, one no scores
+    rows = [(7, "Ilse", [100, 60]), (7, "Ilse", [90, 82]), (8, "Bo", [59, 71, 80]), (9, "Uma", [])]
+    df = spark.createDataFrame(rows, "id int, name string, scores array<int>")
+    averages, class_average, grades = score_summary(df, "id", "name", "scores")
+    assert sorted((r.name, r.average, r.is_top) for r in averages.collect()) == [("Bo", 70.0, False), ("Ilse", 80.0, False), ("Ilse", 86.0, True)]
+    assert abs(class_average.first()[0] - 542 / 7) < 1e-9
+    assert {r.grade: r.scores for r in grades.collect()} == {"A": 2, "B": 2, "C": 1, "D": 1, "F": 1}
 
 
 def test_sales_totals(spark):
-    # made-up sales lines for the test
-    rows = [(5, 1200.0), (10, 25.5), (3, 350.0), (8, 75.0), (2, 500.0), (1, 1000.0)]
-    df = spark.createDataFrame(rows, "quantity int, price double")
-    r = sales_totals(df, "quantity", "price", 1000).first()
-    assert (r.total_records, r.high_value_records) == (6, 2)
-    assert abs(r.total_value - (6000 + 255 + 1050 + 600 + 1000 + 1000)) < 1e-9
+    # made-up lines: one exactly at the threshold, one return, one without a price
+    df = spark.createDataFrame([(4, 25.0), (7, 30.0), (-2, 10.0), (6, None)], "quantity int, price double")
+    r = sales_totals(df, "quantity", "price", 100).first()
+    assert (r.total_records, r.high_value_records, r.total_value) == (4, 1, 290.0)

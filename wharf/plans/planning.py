@@ -76,9 +76,10 @@ SELECT * FROM plan_months WHERE loaded_at >= TIMESTAMP '2024-01-01'
 
 
 def snapshot_append_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Dated snapshot of the monthly plan for the periods ending at the as-of month, appended.
+    """Dated snapshot of the monthly plan for the periods ending at the as-of month, added to earlier ones.
 
     Parameters 'as_of_date' and 'snapshot_periods' come from the parameter table.
+    A repeated run replaces its snapshot.
     """
     params = read_table(spark, data_dir, "run_params")
     as_of = required_param(params, "as_of_date").cast("date")
@@ -89,7 +90,7 @@ def snapshot_append_window(spark: SparkSession, data_dir: str, out_dir: str | No
             .where((F.col("period") >= first) & (F.col("period") <= last))
             .select("*", as_of.alias("snapshot_date"), F.upper(F.date_format(as_of, "MMM")).alias("snapshot_month"),
                     F.year(as_of).alias("snapshot_year")))
-    return TableStore.for_run(spark, "snapshot_append_window", out_dir).append("plan_snapshot", snap)
+    return TableStore.for_run(spark, "snapshot_append_window", out_dir).replace("plan_snapshot", snap, "snapshot_date")
 
 
 SNAPSHOT_APPEND_WINDOW_SQL = (

@@ -1,9 +1,11 @@
-"""A folder of Parquet tables that one job run writes.
+"""A folder of Parquet tables that jobs write, kept from run to run.
 
-Each run owns a fresh folder (see :func:`wharf.session.run_folder`).  A
-table that a step "overwrites" gets a new version folder instead of being
-deleted in place, so no reader ever loses the files it is reading and a
-lost executor simply recomputes its task: the write commits per task.
+A run without a folder of its own gets a fresh one (see
+:func:`wharf.session.run_folder`).  A table that a step "overwrites" gets a
+new version folder instead of being deleted in place, so no reader ever loses
+the files it is reading and a lost executor simply recomputes its task: the
+write commits per task.  The newest version whose write was completed counts;
+what an interrupted run left behind is passed over.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict[str, int] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str, root: str | None = None) -> "TableStore":
@@ -27,29 +28,47 @@ class TableStore:
     def _path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:04d}"
 
+    def _existing(self, name: str) -> dict[int, bool]:
+        """Version numbers of a table, and whether each was written completely."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folder = path(f"{self.root}/{name}")
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return {}
+        return {int(s.getPath().getName()[1:]): files.exists(path(s.getPath(), "_SUCCESS")) for s in files.listStatus(folder)
+                if s.getPath().getName()[1:].isdigit()}
+
+    def current(self, name: str) -> int:
+        """Number of the newest complete version; 0 if there is none."""
+        return max((v for v, complete in self._existing(name).items() if complete), default=0)
+
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` as the new version of table ``name``; returns it read back."""
-        version = self._versions.get(name, 0) + 1
-        df.write.mode("errorifexists").parquet(self._path(name, version))
-        self._versions[name] = version
+        df.write.mode("errorifexists").parquet(self._path(name, max(self._existing(name), default=0) + 1))
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add ``df``'s rows to the current version of table ``name``."""
-        version = self._versions.get(name, 0) or 1
+        version = self.current(name) or max(self._existing(name), default=0) + 1
         df.write.mode("append").parquet(self._path(name, version))
-        self._versions[name] = version
         return self.read(name)
 
+    def replace(self, name: str, df: DataFrame, column: str) -> DataFrame:
+        """Put ``df``'s rows in place of those with the same values of ``column``, so a repeated run changes nothing."""
+        if self.has(name):
+            own = df.select(column).distinct()
+            df = self.read(name).join(own, column, "left_anti").select(*df.columns).unionByName(df)
+        return self.overwrite(name, df)
+
     def append_stamped(self, name: str, df: DataFrame, column: str = "load_ts") -> DataFrame:
         """Append with a load timestamp column, as raw history tables keep."""
         return self.append(name, df.withColumn(column, F.localtimestamp()))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(name, self._versions[name]))
+        return self.spark.read.parquet(self._path(name, self.current(name)))
 
     def has(self, name: str) -> bool:
-        return name in self._versions
+        return self.current(name) > 0
 
     def write_csv(self, name: str, df: DataFrame) -> str:
         """CSV file set with a header row, as report and anomaly files are kept."""
