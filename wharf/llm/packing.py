@@ -110,7 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     kind = docs.select(F.col(key).alias("key")).schema[0].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(definition.value)
+        encoder = WordEncoder(definition.value)
         names = ["key", "piece", "start", "length", "ids"]
         for batch in batches:
             rows, held, size = [], [], 0
@@ -131,17 +131,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     return found.withColumnRenamed("key", key)
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def worker_encoder(definition: str) -> WordEncoder:
-    """This worker's encoder; the words it has met serve later tasks too."""
-    if definition not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[definition] = WordEncoder(definition)
-    return _ENCODERS[definition]
-
-
 def sequence_ids(placed: DataFrame, ids: str = "ids") -> DataFrame:
     """(sequence_id, ids) with the token ids of all pieces of each sequence, in their places."""
     parts = F.sort_array(F.collect_list(F.struct("offset", ids)))

@@ -34,8 +34,8 @@ TEMPERATURE = 0.02
 #: 0 for white space and control characters, 1 for letters, digits and bytes outside ASCII, 2 for other signs.
 KIND = np.array([0 if b <= 32 else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
 _BASE = 6364136223846793005
-_POWERS = np.cumprod(np.append(np.uint64(1), np.full(4 * PIECE, _BASE, np.uint64)))
-_INVERSES = np.cumprod(np.append(np.uint64(1), np.full(4 * PIECE, pow(_BASE, -1, 1 << 64), np.uint64)))
+_POWERS = np.cumprod(np.append(np.uint64(1), np.full(2 * PIECE, _BASE, np.uint64)))
+_INVERSES = np.cumprod(np.append(np.uint64(1), np.full(2 * PIECE, pow(_BASE, -1, 1 << 64), np.uint64)))
 _REPEAT = np.uint64(0x9E3779B97F4A7C15)
 
 

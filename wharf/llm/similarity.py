@@ -36,9 +36,11 @@ RUNS = 8
 SECOND_TOKEN = 0.25
 #: Texts compared pair by pair at most, and pivots drawn in a larger bucket.
 BUCKET = 500
-PIVOTS = 32
+PIVOTS = 16
 #: Links that each text keeps in a bucket, besides those that hold its group together.
 LINKS = 16
+#: Pairs of texts whose sets are held at once.
+COMPARED = 100
 
 _RNG = np.random.default_rng(5)
 _FACTORS = _RNG.integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -181,9 +183,9 @@ def compare_buckets(rows: DataFrame) -> DataFrame:
 def match_pivots(key: pa.Array, hashes: pa.Array, pivots: pa.Array) -> pa.Array:
     """The two pivots most like a text, and the cell of a pivot that it surely resembles (else null)."""
     rows = []
-    for own, value, group in zip(key.to_pylist(), hashes.to_pylist(), pivots, strict=True):
-        others = [p for p in group.as_py() if p["key"] != own]
-        like = (np.frombuffer(b"".join(p["hashes"] for p in others), np.uint32).reshape(-1, HASHES) == np.frombuffer(value, np.uint32)).mean(axis=1)
+    for own, value, group in zip(key, hashes, pivots, strict=True):
+        own, others = own.as_py(), [p for p in group.as_py() if p["key"] != own.as_py()]
+        like = (np.frombuffer(b"".join(p["hashes"] for p in others), np.uint32).reshape(-1, HASHES) == np.frombuffer(value.as_py(), np.uint32)).mean(axis=1)
         best = [i for i in np.argsort(-like, kind="stable")[:2] if like[i] >= POSSIBLE]
         sure = np.flatnonzero(like >= SIMILARITY)
         rows.append({"pivots": [others[i]["key"] for i in best], "likeness": [float(like[i]) for i in best],
@@ -231,10 +233,11 @@ def similar_enough(one: pa.Array, other: pa.Array) -> pa.Array:
         return [np.unique(np.concatenate(parts)) if parts else np.empty(0, np.uint64) for parts in out]
 
     result = []
-    for a, b in zip(sets(one), sets(other), strict=True):
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        result.append(both >= SIMILARITY * (len(a) + len(b) - both) and both > 0)
-    return pa.array(result)
+    for at in range(0, len(one), COMPARED):
+        for a, b in zip(sets(one.slice(at, COMPARED)), sets(other.slice(at, COMPARED)), strict=True):
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            result.append(both >= SIMILARITY * (len(a) + len(b) - both) and both > 0)
+    return pa.array(result, pa.bool_())
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -7,8 +7,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker remembers.
-REMEMBERED = 700_000
+#: Words whose ids a task remembers.
+REMEMBERED = 500_000
 #: Words of Latin letters, with a full stop or comma at most, that need no general handling.
 PLAIN_WORD = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,]?)")
 #: Byte-level alphabet: bytes that are printable signs stand for themselves, the others are numbered from 256.
