@@ -87,6 +87,14 @@ def test_quantile_cut_interpolates(spark):
     assert abs(quantile_cut(df, "s", 0.1) - np.quantile([5, 1, 3, 2, 4, 4], 0.1)) < 1e-12
 
 
+def test_quantile_cut_is_exact_at_high_ranks(spark):
+    # 60,000 distinct scores, each a seventh; the cut lies at rank 15,000
+    df = spark.range(60_000).selectExpr("if(id = 5, null, (id * 7919 % 60000) / 7d) s")
+    values = [i * 7919 % 60000 / 7 for i in range(60_000) if i != 5]
+    assert abs(quantile_cut(df, "s", 0.25) - np.quantile(values, 0.25)) < 1e-9
+    assert quantile_cut(df.limit(0), "s", 0.25) is None
+
+
 def test_neighbours_with_a_hot_group_of_copies(spark):
     # made-up points for the test: one feature vector held by 60 rows, k = 5
     rng = np.random.default_rng(8)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wharf.operators.anomaly.itree import grow_tree, height_limit, isolation_scores
 from wharf.operators.grouping import spread_groups
+from wharf.operators.ordering import global_positions
 
 MASK63 = 0x7FFFFFFFFFFFFFFF
 TREE_SCHEMA = ("tree int, feature array<int>, threshold array<double>, left array<int>, right array<int>, "
@@ -79,24 +80,21 @@ def score_forest(df: DataFrame, id_col: str, features: list[str], forest, psi: i
     return df.select(id_col, *features).mapInPandas(score, f"{id_col} {id_type}, {out_col} double")
 
 
-def quantile_cut(scored: DataFrame, score_col: str, share: float, exact_rows: int = 10000, accuracy: int = 100000):
+def quantile_cut(scored: DataFrame, score_col: str, share: float) -> float | None:
     """The ``share`` quantile of a score column with linear interpolation between order statistics.
 
-    When the quantile sits among the lowest ``exact_rows`` values it is exact:
-    those values are a top-k (each task keeps its own k lowest before the
-    merge, so at most k values reach the driver).  Otherwise it is a
-    quantile sketch with rank error N/accuracy.
+    The two order statistics are read by their global rank, so the cut is
+    exact at any number of rows.  Missing scores do not count; without any
+    score there is no cut.
     """
-    n = scored.count()
+    ranked = global_positions(scored.where(F.col(score_col).isNotNull()).select(score_col), [score_col])
+    n = ranked.count()
     if n == 0:
         return None
     pos = (n - 1) * share
     lo = int(np.floor(pos))
-    if lo + 2 <= exact_rows:
-        vals = [r[0] for r in scored.select(score_col).orderBy(score_col).limit(lo + 2).collect()]
-        hi = min(lo + 1, len(vals) - 1)
-        return float(vals[lo] + (pos - lo) * (vals[hi] - vals[lo]))
-    return scored.select(F.percentile_approx(score_col, share, accuracy)).first()[0]
+    vals = [r[0] for r in ranked.where(F.col("_pos").isin(lo + 1, lo + 2)).orderBy("_pos").collect()]
+    return float(vals[0] + (pos - lo) * (vals[-1] - vals[0]))
 
 
 def flag_lowest(scored: DataFrame, score_col: str, share: float) -> Column:

@@ -33,10 +33,11 @@ def largest_remainder(counts: DataFrame, stratum: str, n: Column, total: Column)
     ``counts`` has one row per stratum (a small table), so its single
     ordered window is cheap.
     """
-    exact = F.col("_ns") * n / total
-    base = counts.withColumn("_base", F.floor(exact).cast("long")).withColumn("_frac", exact - F.col("_base"))
+    # whole numbers throughout, so that equal remainders tie exactly
+    share = F.col("_ns") * n
+    base = counts.withColumn("_rest", share % total).withColumn("_base", ((share - F.col("_rest")) / total).cast("long"))
     left = n - F.sum("_base").over(Window.partitionBy(F.lit(1)))
-    order = Window.orderBy(F.col("_frac").desc(), F.col(stratum).asc_nulls_first())
+    order = Window.orderBy(F.col("_rest").desc(), F.col(stratum).asc_nulls_first())
     return (base.withColumn("_rank", F.row_number().over(order))
             .withColumn("_alloc", F.col("_base") + F.when(F.col("_rank") <= left, 1).otherwise(0))
             .select(stratum, "_alloc"))
