@@ -28,18 +28,15 @@ def expected(texts):
     return {k: (group[k], len(links[k])) for k in own}
 
 
-def check(spark, texts, exact_links=True):
+def check(spark, texts):
     frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(4)
     got = {r["doc_id"]: (r["group"], r["links"]) for r in similarity.similar_groups(frame).collect()}
-    want = expected(texts)
-    assert {k: g for k, (g, _) in got.items()} == {k: g for k, (g, _) in want.items()}
-    if exact_links:
-        assert got == want
+    assert got == expected(texts)
 
 
 def test_documents(spark, data_dir):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}
-    check(spark, texts | {-1: None, -2: "", -3: "...", -4: "two words", -5: "Two, words!", -6: "one two three four five"}, exact_links=False)
+    check(spark, texts | {-1: None, -2: "", -3: "...", -4: "two words", -5: "Two, words!", -6: "one two three four five"})
 
 
 def test_large_bucket_of_near_copies(spark, monkeypatch):
@@ -50,7 +47,19 @@ def test_large_bucket_of_near_copies(spark, monkeypatch):
     texts = {i: " ".join(base[:i] + [word()] + base[i + 1:]) for i in range(150)}
     texts |= {1000 + i: " ".join(base[:12] + [word() for _ in range(40)]) for i in range(150)}
     monkeypatch.setattr(similarity, "BUCKET", 40)
-    check(spark, texts, exact_links=False)
+    check(spark, texts)
+
+
+def test_near_copies_among_texts_of_one_template(spark):
+    # made-up words; texts of the template are 70 to 78 % alike, and a few of them have a near copy
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    base = [word() for _ in range(400)]
+    texts = {i: " ".join(base + [word() for _ in range(60)]) for i in range(200)}
+    texts |= {1000 + i: " ".join(texts[i].split()[:-25] + [word() for _ in range(25)]) for i in range(0, 200, 40)}
+    want = expected(texts)
+    assert sum(links for _, links in want.values()) == 10
+    check(spark, texts)
 
 
 def test_no_documents(spark):

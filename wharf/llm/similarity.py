@@ -1,12 +1,15 @@
 """Texts that share most of their word n-grams, joined along chosen paths.
 
 Every text is a set of word n-grams, embedded as a row of min-hashes.  A path
-begins with all texts and is split again and again on a sampled min-hash, so
-texts stay together as long as they share the sampled token.  Small buckets
-are compared pair by pair; in large ones, texts close to a pivot are linked to
-it and dealt out among the pivots' cells, the others are split further.
-Independent runs are repeated until a pair at the similarity limit is missed
-with a small probability only.
+begins with all texts and is split on a sampled min-hash, so texts stay
+together as long as they share the sampled token.  Buckets that are still large
+are split again, a few times at most; what stays together then is compared
+block by block.  Independent runs are repeated until a pair at the similarity
+limit is missed with a small probability only.
+
+All pairs of a bucket are compared.  A pair belongs to the first run that
+brings it together, so each is counted once and only sums per text leave a
+bucket, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.llm.components import components
@@ -29,18 +32,16 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Min-hashes of a text.
 HASHES = 128
-#: A pair that shares this much of its min-hashes is similar without a look at the texts; one below the other limit is not.
-SURE, POSSIBLE = 0.93, 0.67
-RUNS = 8
-#: Share of texts that follow a second sampled token at a split.
-SECOND_TOKEN = 0.25
-#: Texts compared pair by pair at most, and pivots drawn in a larger bucket.
+#: Texts that share less of their min-hashes are not similar.
+POSSIBLE = 0.67
+#: Independent runs, and splits of a run at most: a pair at the limit is missed by all runs once in 5000 times after the last split, and practically never after the first.
+RUNS = 12
+SPLITS = 3
+#: Texts in a bucket that is not split further, and in a block of a larger one.
 BUCKET = 500
-PIVOTS = 16
-#: Links that each text keeps in a bucket, besides those that hold its group together.
-LINKS = 16
-#: Pairs of texts whose sets are held at once.
-COMPARED = 100
+#: Pairs compared at once, and word runs of a bucket counted at once.
+PAIRS = 50_000
+COLUMNS = 4096
 
 _RNG = np.random.default_rng(5)
 _FACTORS = _RNG.integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -113,131 +114,140 @@ def matrix(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint32).reshape(-1, HASHES)
 
 
-def split_paths(path: pa.Array, hashes: pa.Array) -> pa.Array:
-    """The paths that a text follows from here: one per sampled token, the same tokens for all texts on a path."""
+def chosen_paths(hashes: pa.Array) -> pa.Array:
+    """The paths of a text after every split of every run; texts on the same path are split on the same token."""
     own = np.frombuffer(b"".join(hashes.to_pylist()), np.uint32).reshape(-1, HASHES).astype(np.uint64)
-    at = path.to_numpy().astype(np.int64).view(np.uint64)
-    out = []
-    for k in range(2):
-        draw = mix(at + np.uint64(k + 1) * _BASE)
-        token = (draw % np.uint64(HASHES)).astype(int)
-        child = mix(draw * np.uint64(3) + mix(own[np.arange(len(own)), token] + np.uint64(k)))
-        follows = np.ones(len(own), bool) if k == 0 else (draw >> np.uint64(40)) % np.uint64(1000) < SECOND_TOKEN * 1000
-        out.append(np.where(follows, child.view(np.int64), 0))
-    return pa.array([[a] if b == 0 else [a, b] for a, b in zip(out[0].tolist(), out[1].tolist(), strict=True)], pa.list_(pa.int64()))
-
-
-def bucket_links(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Links (i, j, likeness) in one bucket: each text's first ones, and a tree through every group."""
-    like = np.stack([(hashes == own).mean(axis=1) for own in hashes])
-    near = (like >= POSSIBLE) & ~np.eye(len(hashes), dtype=bool)
-    kept = near & (near.cumsum(axis=1) <= LINKS)
-    open_ = np.ones(len(hashes), bool)
-    for root in range(len(hashes)):
+    out = np.empty((len(own), RUNS, SPLITS), np.int64)
+    for run in range(RUNS):
+        at, token = np.full(len(own), run + 1, np.uint64), np.full(len(own), run)
+        for split in range(SPLITS):
+            at = mix(mix(at * _BASE) + mix(own[np.arange(len(own)), token] + np.uint64(1)))
+            out[:, run, split] = at.view(np.int64)
+            token = RUNS + (mix(at) % np.uint64(HASHES - RUNS)).astype(int)
+    return pa.ListArray.from_arrays(np.arange(len(own) + 1, dtype=np.int32) * RUNS * SPLITS, out.ravel())
+
+
+def bucket_cells(sets: DataFrame) -> DataFrame:
+    """Rows of (key, hashes, copies) dealt to the cells in which they are compared.
+
+    Adds ``cell``, ``side``, ``run`` and ``buckets``, the text's bucket in every
+    run.  A cell is a bucket or two blocks of a large one; texts of the same
+    side are compared in another cell.
+    """
+    state = sets.select("key", F.posexplode(F.arrow_udf(chosen_paths, "array<bigint>")("hashes")).alias("step", "path"))
+    sizes = state.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+    steps = state.join(sizes, "path").groupBy("key").agg(F.collect_list(F.struct("step", "path", "size")).alias("steps"))
+
+    def is_end(s: Column) -> Column:
+        begins = (s["step"] % SPLITS == 0) | F.exists("steps", lambda t: (t["step"] == s["step"] - 1) & (t["size"] > BUCKET))
+        return begins & ((s["size"] <= BUCKET) | (s["step"] % SPLITS == SPLITS - 1))
+
+    ends = steps.select("key", F.filter("steps", is_end).alias("ends"))
+    by_run = F.map_from_entries(F.transform("ends", lambda s: F.struct(F.floor(s["step"] / SPLITS).cast("int"), s["path"])))
+    # a text that is alone in a run has a bucket of its own there
+    buckets = ends.withColumn("by_run", by_run).select("key", "ends", F.transform(F.array(*map(F.lit, range(RUNS))), lambda run: F.coalesce(F.try_element_at("by_run", run), "key")).alias("buckets"))
+    blocks = F.when(F.col("end.size") > BUCKET, F.ceil(F.col("end.size") / BUCKET)).otherwise(1).cast("bigint")
+    dealt = buckets.select("key", "buckets", F.explode("ends").alias("end")).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+    cells = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda other: F.struct(
+        F.xxhash64("end.path", F.least("block", other), F.greatest("block", other)).alias("cell"), F.when(other == F.col("block"), F.col("key")).otherwise(F.col("block")).alias("side")))
+    return dealt.select("key", "buckets", F.floor(F.col("end.step") / SPLITS).cast("int").alias("run"), F.explode(cells).alias("c")).select("key", "buckets", "run", "c.*").join(sets, "key")
+
+
+def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by cell, in frames that end with a cell."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        last = batch["cell"] == batch["cell"].iloc[-1]  # may go on in the next batch
+        rest = batch[last]
+        if not last.all():
+            yield batch[~last].reset_index(drop=True)
+    if rest is not None:
+        yield rest.reset_index(drop=True)
+
+
+def starts_of_cells(rows: pd.DataFrame) -> np.ndarray:
+    return np.flatnonzero(np.append(True, np.diff(rows["cell"].to_numpy()) != 0))
+
+
+def first_meetings(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows that are compared in their cell and were together in no earlier run."""
+    first, side, buckets = starts_of_cells(rows), rows["side"].to_numpy(), np.stack(rows["buckets"].to_list())
+    earlier = np.arange(RUNS) < rows["run"].to_numpy()[:, None]
+    sizes = np.diff(np.append(first, len(rows)))
+    for size in np.unique(sizes[sizes > 1]):  # cells of one size at once
+        i, j = np.triu_indices(size, 1)
+        own = first[sizes == size]
+        step = max(1, PAIRS // len(i))
+        for at in range(0, len(own), step):
+            for part in range(0, len(i), PAIRS):
+                a, b = ((own[at:at + step, None] + k[part:part + PAIRS]).ravel() for k in (i, j))
+                new = (side[a] != side[b]) & ~((buckets[a] == buckets[b]) & earlier[a]).any(axis=1)
+                yield a[new], b[new]
+
+
+def possible_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows whose min-hashes are like those of another text that they first meet in this cell."""
+    for rows in whole_cells(batches):
+        hashes, found = matrix(rows["hashes"]), np.zeros(len(rows), bool)
+        for a, b in first_meetings(rows):
+            near = (hashes[a] == hashes[b]).mean(axis=1) >= POSSIBLE
+            found[a[near]] = found[b[near]] = True
+        yield rows.loc[found, ["cell", "side", "run", "buckets", "key", "copies"]]
+
+
+def word_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct word runs of every text."""
+    out: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
+    for data, starts, rows in pieces(texts):
+        found, number = shingles(data, starts)
+        for row, part in zip(rows, np.split(found, np.cumsum(number)[:-1]), strict=True):
+            out[row].append(part)
+    return [np.unique(np.concatenate(parts)) if parts else np.empty(0, np.uint64) for parts in out]
+
+
+def similar_pairs(sets: list[np.ndarray]) -> np.ndarray:
+    """For all pairs of sets, whether their exact similarity reaches the limit."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, held_by = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), held_by > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)))
+    for at in range(0, int(shared.sum()), COLUMNS):
+        own = slice(*np.searchsorted(column, [at, at + COLUMNS]))
+        part = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - at)), np.float32)
+        part[row[own], column[own] - at] = 1
+        both += part @ part.T
+    return (both >= SIMILARITY * (sizes[:, None] + sizes - both)) & (both > 0)
+
+
+def tree(links: np.ndarray) -> np.ndarray:
+    """For every node, the one before it in a tree through its group; the first is its own."""
+    before, open_ = np.arange(len(links)), np.ones(len(links), bool)
+    for root in range(len(links)):
         queue = [root] if open_[root] else []
         open_[root] = False
         for at in queue:
-            new = np.flatnonzero(near[at] & open_)
+            new = np.flatnonzero(links[at] & open_)
             open_[new] = False
-            kept[at, new] = True
+            before[new] = at
             queue.extend(new.tolist())
-    i, j = np.nonzero(np.triu(kept | kept.T))
-    return i, j, like[i, j]
-
-
-def compare_buckets(rows: DataFrame) -> DataFrame:
-    """Possible links (a, b, likeness) of all buckets in rows of (path, key, hashes)."""
-    def links(batch: pd.DataFrame) -> pd.DataFrame:
-        keys, hashes = batch["key"].to_numpy(), matrix(batch["hashes"])
-        first = np.flatnonzero(np.append(True, np.diff(batch["path"].to_numpy()) != 0))
-        sizes = np.diff(np.append(first, len(batch)))
-        found = []
-        for size in np.unique(sizes[(sizes > 1) & (sizes <= LINKS)]):  # buckets of one small size at once
-            i, j = np.triu_indices(size, 1)
-            a, b = (first[sizes == size][:, None] + i).ravel(), (first[sizes == size][:, None] + j).ravel()
-            for at in range(0, len(a), 50_000):
-                own_a, own_b = a[at:at + 50_000], b[at:at + 50_000]
-                like = (hashes[own_a] == hashes[own_b]).mean(axis=1)
-                near = like >= POSSIBLE
-                found.append((own_a[near], own_b[near], like[near]))
-        for at, size in zip(first[sizes > LINKS], sizes[sizes > LINKS], strict=True):
-            i, j, like = bucket_links(hashes[at:at + size])
-            found.append((at + i, at + j, like))
-        a, b, like = map(np.concatenate, zip(*found, strict=True)) if found else (np.empty(0, int),) * 3
-        return pd.DataFrame({"a": np.minimum(keys[a], keys[b]), "b": np.maximum(keys[a], keys[b]), "likeness": like})
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = batch["path"] == batch["path"].iloc[-1]  # may go on in the next batch
-            rest = batch[last]
-            if not last.all():
-                yield links(batch[~last])
-        if rest is not None:
-            yield links(rest)
-
-    return rows.repartition("path").sortWithinPartitions("path").mapInPandas(compare, "a bigint, b bigint, likeness double")
-
-
-def match_pivots(key: pa.Array, hashes: pa.Array, pivots: pa.Array) -> pa.Array:
-    """The two pivots most like a text, and the cell of a pivot that it surely resembles (else null)."""
-    rows = []
-    for own, value, group in zip(key, hashes, pivots, strict=True):
-        own, others = own.as_py(), [p for p in group.as_py() if p["key"] != own.as_py()]
-        like = (np.frombuffer(b"".join(p["hashes"] for p in others), np.uint32).reshape(-1, HASHES) == np.frombuffer(value.as_py(), np.uint32)).mean(axis=1)
-        best = [i for i in np.argsort(-like, kind="stable")[:2] if like[i] >= POSSIBLE]
-        sure = np.flatnonzero(like >= SIMILARITY)
-        rows.append({"pivots": [others[i]["key"] for i in best], "likeness": [float(like[i]) for i in best],
-                     "cell": others[sure[hash((own, 1)) % len(sure)]]["key"] if len(sure) else None})
-    return pa.array(rows, pa.struct([("pivots", pa.list_(pa.int64())), ("likeness", pa.list_(pa.float64())), ("cell", pa.int64())]))
-
-
-def chosen_path_links(sets: DataFrame) -> DataFrame:
-    """Possible links (a, b, likeness) between different texts in rows of (key, hashes)."""
-    split = F.arrow_udf(split_paths, "array<bigint>")
-    nearest_pivots = F.arrow_udf(match_pivots, "struct<pivots:array<bigint>,likeness:array<double>,cell:bigint>")
-    runs = [split(F.lit(run).cast("bigint"), "hashes") for run in range(RUNS)]
-    state = sets.select(F.explode(F.flatten(F.array(*runs))).alias("path"), "key")
-    found = []
-    while True:
-        sizes = state.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        held = state.join(sizes, "path").join(sets, "key").select("path", "key", "size", "hashes").checkpoint()
-        found.append(compare_buckets(held.where(F.col("size") <= BUCKET)).groupBy("a", "b").agg(F.max("likeness").alias("likeness")).checkpoint())
-        large = held.where(F.col("size") > BUCKET)
-        if large.isEmpty():
-            break
-        drawn = F.pmod(F.xxhash64("path", "key"), F.col("size")) < PIVOTS
-        pivots = large.where(drawn).groupBy("path").agg(F.collect_list(F.struct("key", "hashes")).alias("pivots"))
-        near = large.join(pivots, "path", "left").withColumn("near", nearest_pivots("key", "hashes", F.coalesce("pivots", F.array().cast("array<struct<key:bigint,hashes:binary>>"))))
-        near = near.select("path", "key", "hashes", "near").checkpoint()
-        linked = near.select("key", F.explode(F.arrays_zip("near.pivots", "near.likeness")).alias("p")).select(
-            F.least("key", "p.pivots").alias("a"), F.greatest("key", "p.pivots").alias("b"), F.col("p.likeness").alias("likeness"))
-        found.append(linked)
-        further = F.when(F.col("near.cell").isNotNull(), F.array(F.xxhash64("path", "near.cell"))).otherwise(split("path", "hashes"))
-        state = near.select(F.explode(further).alias("path"), "key")
-    every = found[0]
-    for part in found[1:]:
-        every = every.unionByName(part)
-    return every.groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
-
-
-def similar_enough(one: pa.Array, other: pa.Array) -> pa.Array:
-    """The exact similarity of two texts' sets reaches the limit."""
-    def sets(texts: pa.Array) -> list[np.ndarray]:
-        out: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
-        for data, starts, rows in pieces(texts):
-            found, number = shingles(data, starts)
-            for row, part in zip(rows, np.split(found, np.cumsum(number)[:-1]), strict=True):
-                out[row].append(part)
-        return [np.unique(np.concatenate(parts)) if parts else np.empty(0, np.uint64) for parts in out]
-
-    result = []
-    for at in range(0, len(one), COMPARED):
-        for a, b in zip(sets(one.slice(at, COMPARED)), sets(other.slice(at, COMPARED)), strict=True):
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            result.append(both >= SIMILARITY * (len(a) + len(b) - both) and both > 0)
-    return pa.array(result, pa.bool_())
+    return before
+
+
+def confirmed_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(a, b, links): a text, a similar one (itself, if there is none before it) and the copies of all similar ones first met in the cell."""
+    for rows in whole_cells(batches):
+        first = starts_of_cells(rows)
+        for at, end in zip(first, np.append(first[1:], len(rows)), strict=True):
+            own = rows.iloc[at:end]
+            similar, links = similar_pairs(word_sets(pa.array(own["body"], pa.large_string()))), np.zeros((end - at, end - at), bool)
+            for a, b in first_meetings(own):
+                links[a, b] = links[b, a] = similar[a, b]
+            key = own["key"].to_numpy()
+            yield pd.DataFrame({"a": key, "b": key[tree(links)], "links": links @ own["copies"].to_numpy()})
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -246,23 +256,20 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``group`` is the smallest key among all texts that are joined by a chain of
     links; a link means that two texts share at least ``SIMILARITY`` of their
     word runs.  ``links`` counts the other rows with the same words and those
-    of linked texts; in buckets of many similar texts each text keeps a few
-    links that hold the group together.  A missing text or one without words
-    is alone.  Rows that repeat a key count as copies.
+    of linked texts.  A missing text or one without words is alone.  Rows that
+    repeat a key count as copies.
     """
     shared_root(docs.sparkSession)
     members = text_sets(docs, key, text).checkpoint()
     texts = members.where("digest is not null").groupBy("digest").agg(F.min("key").alias("text"), F.first("hashes").alias("hashes"), F.count("*").alias("copies")).checkpoint()
-    possible = chosen_path_links(texts.select(F.col("text").alias("key"), "hashes")).checkpoint()
-    unsure = possible.where(F.col("likeness") < SURE)
-    wanted = unsure.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    bodies = docs.select(F.col(key).alias("key"), F.col(text).alias("body")).join(wanted, "key", "left_semi").dropDuplicates(["key"]).checkpoint()
-    both = unsure.join(bodies.select(F.col("key").alias("b"), F.col("body").alias("body_b")), "b").join(
-        bodies.select(F.col("key").alias("a"), F.col("body").alias("body_a")), "a")
-    links = possible.where(F.col("likeness") >= SURE).select("a", "b").unionByName(both.where(F.arrow_udf(similar_enough, "boolean")("body_a", "body_b")).select("a", "b")).checkpoint()
+    cells = bucket_cells(texts.select(F.col("text").alias("key"), "hashes", "copies"))
+    possible = cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(
+        possible_texts, "cell bigint, side bigint, run int, buckets array<bigint>, key bigint, copies bigint").checkpoint()
+    bodies = docs.select(F.col(key).alias("key"), F.col(text).alias("body")).join(possible.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    found = possible.join(bodies, "key").repartition("cell").sortWithinPartitions("cell").mapInPandas(confirmed_links, "a bigint, b bigint, links bigint").checkpoint()
+    links = found.where("a != b").select("a", "b")
     copies = texts.select("text", "copies")
-    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = ends.join(copies, F.col("b") == F.col("text")).groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
+    linked = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("others"))
     groups = copies.join(components(links), F.col("text") == F.col("node"), "left").drop("node").join(linked, F.col("text") == F.col("node"), "left").select(
         "text", F.coalesce("component", "text").alias("group"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"))
     named = members.select("key", "digest").join(texts.select("digest", "text"), "digest", "left").join(groups, "text", "left")
