@@ -62,6 +62,15 @@ def test_near_copies_among_texts_of_one_template(spark):
     check(spark, texts)
 
 
+def test_chain_of_near_copies_in_a_large_bucket(spark, monkeypatch):
+    # made-up words; each text is similar to its neighbours in the chain only
+    rng = random.Random(5)
+    base = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(1000)]
+    texts = {i: " ".join(base[4 * i:4 * i + 200]) for i in range(200)}
+    monkeypatch.setattr(similarity, "BUCKET", 20)
+    check(spark, texts)
+
+
 def test_no_documents(spark):
     frame = spark.createDataFrame([], "doc_id bigint, text string, links int")
     assert similarity.similar_groups(frame).count() == 0
