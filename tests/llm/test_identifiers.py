@@ -53,6 +53,17 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert not found[texts[7]] and not found[texts[-1]]
 
 
+def test_every_supported_context_is_scored(spark):
+    # made-up sentences: common pairs stand before more numbers than the telling ones, which teach each other one after the other
+    name = lambda i: "".join("abcdefghij"[int(c)] for c in f"{i:04}")
+    number = lambda i, k: f"555 {i:04} {k:02}"
+    texts = [f"{name(i)} common +1 (017) 5{i:04}{k}3, {name(i)} common, {name(i)} common" for i in range(1010) for k in range(6)]
+    texts += [f"dial now +1 (018) 555-77{k}3" for k in range(10, 15)] + [f"dial now {number(0, k)}" for k in range(5)]
+    texts += [f"step {name(i)} {number(i + j, k)}" for i in range(8) for j in range(2) for k in range(5)]
+    patterns = identifiers.learn_patterns(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert patterns == {"email": [], "ip": [], "card": [], "phone": ["dial now", *(f"step {name(i)}" for i in range(8))]}
+
+
 def test_masks(spark):
     frame = spark.createDataFrame([(1, "é a@b.cc, 10.0.0.1!", 99), (2, "none", 99), (3, None, None)], "doc_id int, text string, n_chars bigint")
     got = sorted(map(tuple, identifiers.mask_documents(spark, frame, "").collect()))

@@ -36,9 +36,6 @@ CONTEXT_CHARS = 80
 SUPPORT = 5
 #: Share of a pattern's occurrences that known identifiers must follow.
 PRECISION = 0.5
-#: Best-supported patterns scored in one pass, and passes at most.
-PATTERNS = 1000
-PASSES = 5
 
 SPAN = "struct<first:int,end:int,value:string,context:string>"
 
@@ -100,21 +97,19 @@ def with_spans(docs: DataFrame, text: str) -> DataFrame:
     return seeded.withColumn("_loose", loose_spans(body, [f"_{kind}" for kind in KINDS]))
 
 
-def pair_counts(docs: DataFrame, text: str, wanted: list[str]) -> dict[str, int]:
-    """How often each of the wanted word pairs occurs in all texts."""
-    spark = docs.sparkSession
+def pair_counts(docs: DataFrame, text: str) -> DataFrame:
+    """(context, total): how often each pair of words occurs in all texts."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
     pairs = docs.where(F.col(text).isNotNull()).select(words.alias("w")).select(
-        F.explode(F.zip_with(F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))), F.slice("w", 2, F.size("w")), lambda a, b: F.concat(a, F.lit(" "), b))).alias("pair"))
-    known = spark.createDataFrame([(w,) for w in wanted], "pair string")
-    return {r["pair"]: r["count"] for r in pairs.join(F.broadcast(known), "pair").groupBy("pair").count().collect()}
+        F.explode(F.zip_with(F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))), F.slice("w", 2, F.size("w")), lambda a, b: F.concat(a, F.lit(" "), b))).alias("context"))
+    return pairs.groupBy("context").agg(F.count("*").alias("total"))
 
 
 def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, list[str]]:
     """Word pairs by the kind of identifier that they announce.
 
-    A pair is kept for the kind that follows it most often.  At most
-    ``PATTERNS`` are scored in a pass; passes end when no value is new.
+    A pair is kept for the kind that follows it most often.  Every pair with
+    enough support is scored; passes end when no pattern is new.
     """
     shared_root(docs.sparkSession)
     spans = with_spans(docs.select(text), text)
@@ -124,32 +119,28 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, list[str]]:
 
     every = F.flatten(F.array(*[listed(kind) for kind in (*KINDS, "loose")]))
     found = spans.select(F.explode(every).alias("s")).select("s.*").groupBy("kind", "value", "context").count().checkpoint()
+    # only pairs before enough different values, known or not, can ever be supported
+    able = found.where("context like '_% _%'").groupBy("context").agg(F.count_distinct("value").alias("values")).where(F.col("values") >= SUPPORT).select("context")
+    totals = pair_counts(docs, text).join(able, "context").checkpoint()
     seeds = found.where("kind != 'loose'")
     loose, known = found.where("kind = 'loose'").drop("kind"), seeds
-    accepted: dict[str, str] = {}
-    totals: dict[str, int] = {}
-    for _ in range(PASSES):
-        scored = known.where("context like '_% _%'").groupBy("context", "kind").agg(F.count_distinct("value").alias("values"), F.sum("count").alias("hits"))
-        best = scored.where(F.col("values") >= SUPPORT).orderBy(F.desc("values"), "context", "kind").limit(PATTERNS).collect()
-        fresh = sorted({r["context"] for r in best} - totals.keys())
-        if fresh:
-            # texts that can hold identifiers show which pairs are too common; only the others are counted everywhere
-            hits = {c: max(r["hits"] for r in best if r["context"] == c) for c in fresh}
-            least = pair_counts(docs.where(F.col(text).rlike("[0-9@]")), text, fresh)
-            rare = [c for c in fresh if hits[c] >= PRECISION * least.get(c, 0)]
-            totals |= dict.fromkeys(fresh, 0) | least | (pair_counts(docs, text, rare) if rare else {})
-        grown = dict(accepted)
-        for r in best:
-            if r["hits"] >= PRECISION * max(totals[r["context"]], 1):
-                grown.setdefault(r["context"], r["kind"])
-        if grown == accepted:
+    accepted = docs.sparkSession.createDataFrame([], "context string, kind string")
+    while True:
+        scored = known.join(totals, "context").groupBy("context", "kind").agg(
+            F.count_distinct("value").alias("values"), F.sum("count").alias("hits"), F.first("total").alias("total"))
+        strong = scored.where((F.col("values") >= SUPPORT) & (F.col("hits") >= PRECISION * F.col("total")))
+        best = strong.groupBy("context").agg(F.min(F.struct(-F.col("values"), "kind"))["kind"].alias("kind"))
+        fresh = best.join(accepted, "context", "left_anti").checkpoint()
+        if fresh.isEmpty():
             break
-        accepted = grown
+        accepted = accepted.unionByName(fresh).checkpoint()
         # a value that a strong pattern vouches for is known wherever it occurs
-        vouched = loose.join(F.broadcast(docs.sparkSession.createDataFrame(list(accepted.items()), "context string, kind string")), "context")
-        values = vouched.groupBy("value").agg(F.min("kind").alias("kind"))
+        values = loose.join(accepted, "context").groupBy("value").agg(F.min("kind").alias("kind"))
         known = seeds.unionByName(loose.join(values, "value")).checkpoint()
-    return {kind: sorted(c for c, k in accepted.items() if k == kind) for kind in KINDS}
+    patterns: dict[str, list[str]] = {kind: [] for kind in KINDS}
+    for r in accepted.orderBy("context").toLocalIterator():
+        patterns[r["kind"]].append(r["context"])
+    return patterns
 
 
 def find_identifiers(docs: DataFrame, patterns: dict[str, list[str]], text: str = "text", into: str = "identifiers") -> DataFrame:
