@@ -22,6 +22,16 @@ def test_families(spark):
     assert got == {text: (family, 1) for text, family in NOTICES.items()}
 
 
+def test_notices_over_several_lines(spark):
+    # customary headers, wrapped as in source files, after a made-up first paragraph
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    frame = spark.createDataFrame([(i, f"one\ntwo\n \n{text}\n\nlast") for i, text in enumerate([bsd, gpl])], "doc_id int, text string")
+    got = {(r["doc_id"], r["place"], r["family"]) for r in licences.find_notices(frame).collect() if r["family"] != "unknown"}
+    assert got == {(0, 3, "BSD"), (1, 3, "GPL-3.0")}
+
+
 def test_documents(spark, data_dir):
     known = {"Licensed under CC BY-NC 4.0.": "CC-BY-NC", "Released under the MIT License.": "MIT", "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
              "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0", "All rights reserved.": "proprietary"}

@@ -1,4 +1,4 @@
-"""Licence notices in documents, found paragraph by paragraph.
+"""Licence notices in documents, found line by line and in paragraphs of several lines.
 
 A sparse logistic regression over word n-grams tells licence families apart.
 It is trained on variations of the families' customary notices and, as the
@@ -45,8 +45,10 @@ SAMPLE_PARAGRAPHS = 3
 #: Least probability of a family, and share of a template's words that the paragraph must hold.
 CONFIDENCE = 0.5
 CONTAINED = 0.8
+#: In a paragraph of several lines, these words stand within so many times the template's length.
+SPREAD = 3
 #: Words that every notice of the templates has one of; other paragraphs are not scored.
-CUES = r"(?i)licen[sc]|copyright|rights reserved|public domain|redistribution|hereby granted|apache|\bcc0\b"
+CUES = r"(?i)licen[sc]|copyright|rights\s+reserved|public\s+domain|redistribution|hereby\s+granted|apache|\bcc0\b"
 
 
 def words_of(text: Column) -> Column:
@@ -75,33 +77,54 @@ def train(docs: DataFrame, key: str, text: str) -> tuple[CountVectorizerModel, L
     return vocabulary, model, names
 
 
-def contained_share(family: Column) -> Column:
-    """Largest share of one of the family's templates' words that the paragraph's ``words`` hold."""
+def contained_share(family: Column, words: Column, near: bool = False) -> Column:
+    """Largest share of one of the family's templates' words that ``words`` hold, ``near`` each other if wanted."""
     def share(template: str) -> Column:
         own = F.array(*[F.lit(w) for w in sorted(set(template.split()))])
-        return F.size(F.array_intersect(own, "words")) / F.size(own)
+        if not near:
+            return F.size(F.array_intersect(own, words)) / F.size(own)
+        span = SPREAD * len(template.split())
+        held = F.transform(words, lambda w, i: F.when(F.array_contains(own, w), F.size(F.array_intersect(own, F.slice(words, i + 1, span)))).otherwise(0))
+        return F.coalesce(F.array_max(held), F.lit(0)) / F.size(own)
 
     return reduce(lambda rest, item: F.when(family == item[0], F.greatest(F.lit(0.0), *map(share, item[1]))).otherwise(rest), TEMPLATES.items(), F.lit(0.0))
 
 
+def passages(text: Column) -> Column:
+    """(place, paragraph, lines) of the lines that speak of licences, and of such paragraphs of several lines; ``lines`` is null for a line."""
+    lines = F.transform(F.split(text, r"\n"), lambda line, i: F.struct(i.alias("place"), line.alias("paragraph"), F.lit(None).cast("array<string>").alias("lines")))
+    parts = F.split(F.regexp_replace(text, r"(?m)^[^\S\n]+$", ""), r"(?<=\n\n)")  # each with the blank lines after it
+
+    def joined(part: Column, i: Column) -> Column:
+        own = F.filter(F.split(part, r"\n"), lambda line: line != "")
+        before = F.aggregate(F.slice(parts, 1, i), F.lit(0), lambda n, p: n + F.size(F.split(p, r"\n")) - 1)
+        return F.when(part.rlike(CUES) & (F.size(own) > 1), F.struct(before.alias("place"), F.array_join(own, " ").alias("paragraph"), own.alias("lines")))
+
+    return F.concat(F.filter(lines, lambda s: s["paragraph"].rlike(CUES)), F.filter(F.transform(parts, joined), lambda s: s.isNotNull()))
+
+
 def find_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, place, paragraph, family, probability, contained) of every paragraph that speaks of licences.
+    """(key, place, paragraph, family, probability, contained) of every line that speaks of licences, and of notices wrapped over several lines.
 
-    Paragraphs are the lines of a text, counted from 0.  ``family`` is
+    ``place`` is the number of the (first) line, counted from 0.  ``family`` is
     ``unknown`` where the model is not confident or no template confirms it.
-    Texts that are missing, empty or without such a paragraph give no row;
-    repeated rows give repeated results.
+    A paragraph, its lines joined, gives a row if it holds a notice that none
+    of its lines holds alone.  Texts that are missing, empty or without such a
+    line give no row; repeated rows give repeated results.
     """
     shared_root(docs.sparkSession)
     vocabulary, model, names = train(docs, key, text)
-    lines = docs.where(F.col(text).rlike(CUES)).select(F.col(key).alias("_key"), F.posexplode(F.split(text, r"\n")).alias("place", "paragraph"))
-    scored = model.transform(vocabulary.transform(with_grams(lines.where(F.col("paragraph").rlike(CUES)))))
+    found = docs.where(F.col(text).rlike(CUES)).select(F.col(key).alias("_key"), F.explode(passages(F.col(text))).alias("s")).select("_key", "s.*")
+    scored = model.transform(vocabulary.transform(with_grams(found)))
     classes = F.array(*map(F.lit, names))
-    best = scored.select("_key", "place", "paragraph", "words", F.get(classes, F.col("prediction").cast("int")).alias("predicted"),
+    best = scored.select("_key", "place", "paragraph", "lines", "words", F.get(classes, F.col("prediction").cast("int")).alias("predicted"),
                          F.array_max(vector_to_array("probability")).alias("probability"))
-    checked = best.withColumn("contained", contained_share(F.col("predicted")))
+    family, wrapped = F.col("predicted"), F.col("lines").isNotNull()
+    checked = best.withColumn("contained", F.when(wrapped, contained_share(family, F.col("words"), near=True)).otherwise(contained_share(family, F.col("words"))))
     sure = (F.col("probability") >= CONFIDENCE) & (F.col("contained") >= CONTAINED)
-    return checked.select(F.col("_key").alias(key), "place", "paragraph", F.when(sure, F.col("predicted")).otherwise(UNKNOWN).alias("family"), "probability", "contained")
+    alone = F.exists("lines", lambda line: contained_share(family, words_of(line)) >= CONTAINED)
+    return checked.where(~wrapped | (sure & ~alone)).select(
+        F.col("_key").alias(key), "place", "paragraph", F.when(sure, family).otherwise(UNKNOWN).alias("family"), "probability", "contained")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
