@@ -7,9 +7,10 @@ table with their raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wharf.sources.files import read_multiline_csv
 from wharf.sources.store import TableStore
 from wharf.sources.tables import read_table
 
@@ -120,3 +121,54 @@ def analysis_document_tables(spark: SparkSession, data_dir: str, out_dir: str |
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+#: Columns of the wide report beside those of the findings.
+REPORT_COLUMNS = ["table_name", "run_ts", "data_quality_analysis", "semantic_analysis"]
+
+
+def wide_findings(results: DataFrame) -> DataFrame:
+    """One row per analysis with a ``quality_`` column for every finding key of any analysis; cells hold JSON.
+
+    Keys that differ in case only share a column.  An analysis that is no JSON
+    object keeps its text in ``data_quality_analysis``; repeated rows count once.
+    """
+    parsed = _parsed_object(F.col("data_quality_analysis"))
+    found = results.select(*REPORT_COLUMNS).distinct().withColumn("_m", parsed)
+    report = found.select("table_name", "run_ts", F.when(F.col("_m").isNull(), F.col("data_quality_analysis")).alias("data_quality_analysis"), "semantic_analysis",
+                          F.explode_outer("_m").alias("_key", "_value")).withColumn("_column", F.lower("_key"))
+    # one report column for each key: there are as many as the analysed tables have columns
+    names = {r["_column"]: r["name"] for r in report.where("_key is not null").groupBy("_column").agg(F.min("_key").alias("name")).orderBy("_column").collect()}
+    if not names:
+        return report.select(*REPORT_COLUMNS)
+    wide = report.groupBy(*REPORT_COLUMNS).pivot("_column", list(names)).agg(F.min(F.to_json("_value")))
+    return wide.toDF(*REPORT_COLUMNS, *[f"quality_{name}" for name in names.values()])
+
+
+def findings_wide_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every data-quality analysis as one line of a CSV report, a column per finding key; returns the report read back."""
+    report = wide_findings(read_table(spark, data_dir, "dq_results"))
+    path = TableStore.for_run(spark, "findings_wide_report", out_dir).write_csv("analysis_report", report)
+    return read_multiline_csv(spark, path, report.columns)
+
+
+def dq_findings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finding's episodes: neighbouring analyses of a table that all report on the same column.
+
+    An episode is resolved by the table's next analysis, which no longer has the
+    finding; a finding that comes back starts a new episode.
+    """
+    results, key = read_table(spark, data_dir, "dq_results"), ["table_name", "run_ts"]
+    parsed = _parsed_object(F.col("data_quality_analysis"))
+    time = F.when(F.col("run_ts").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"), F.col("run_ts").try_cast("timestamp_ntz"))
+    sound = results.select("table_name", time.alias("run_ts"), parsed.alias("_m")).where(
+        F.col("run_ts").isNotNull() & F.coalesce(_all_values(F.col("_m"), "OBJECT"), F.lit(False))).select(*key, F.map_keys("_m").alias("keys"))
+    in_time = Window.partitionBy("table_name").orderBy("run_ts")
+    analyses = sound.select(*key).distinct().select(*key, F.row_number().over(in_time).alias("number"), F.lead("run_ts").over(in_time).alias("next"))
+    held = sound.select(*key, F.explode("keys").alias("column_key")).distinct().join(analyses, key)
+    finding = Window.partitionBy("table_name", "column_key").orderBy("number")
+    # numbers rise by one within an episode, as the count of the finding's analyses does
+    runs = held.withColumn("run", F.col("number") - F.row_number().over(finding)).groupBy("table_name", "column_key", "run").agg(
+        F.min("run_ts").alias("first_seen"), F.max("run_ts").alias("last_seen"), F.count("*").alias("analyses"), F.max_by("next", "number").alias("resolved_at"))
+    return runs.select("table_name", "column_key", F.row_number().over(Window.partitionBy("table_name", "column_key").orderBy("run")).alias("episode"),
+                       "first_seen", "last_seen", "analyses", "resolved_at")

@@ -89,13 +89,13 @@ def sellout_landing_load(spark: SparkSession, data_dir: str, out_dir: str | None
     """Land the sell-out lines: typed work table, quarantine, raw history.
 
     Every landed row ends either in the typed work table or, with its raw
-    text and a reason, in the quarantine; the raw history receives every
-    landed row stamped with the load time.  Returns the typed work table.
+    text and a reason, in the quarantine; the raw history keeps the landed rows
+    of every load once, stamped with the load time.  Returns the typed work table.
     """
     store = TableStore.for_run(spark, "sellout_landing_load", out_dir)
     raw = read_table(spark, data_dir, "sellout_lines")
     good, bad = split_landing(raw)
-    store.append_stamped("sellout_raw_history", raw)
+    store.append_loads("sellout_raw_history", raw, ["file_name", "run_id"])
     store.overwrite("sellout_quarantine", bad)
     return store.overwrite("sellout_work", good)
 
@@ -189,10 +189,10 @@ def period_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     stored, new = _stored_and_new(spark, data_dir)
     store = TableStore.for_run(spark, "period_overwrite", out_dir)
-    path = f"{store.root}/sellout_by_invoice_date"
-    # one file set per invoice date: rows are clustered by date before the partitioned write
-    stored.repartition("invoice_date").write.mode("errorifexists").partitionBy("invoice_date").parquet(path)
-    (new.where(F.col("invoice_date").isNotNull()).repartition("invoice_date").write
+    path = store.new_version("sellout_by_invoice_date")
+    # rows are clustered by date before the partitioned write; a date with very many lines is split over several tasks
+    stored.hint("rebalance", "invoice_date").write.mode("errorifexists").partitionBy("invoice_date").parquet(path)
+    (new.where(F.col("invoice_date").isNotNull()).hint("rebalance", "invoice_date").write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("invoice_date").parquet(path))
     new.where(F.col("invoice_date").isNull()).write.mode("append").partitionBy("invoice_date").parquet(path)
     return spark.read.parquet(path).select(*TYPED_COLUMNS)
@@ -261,15 +261,14 @@ GROUP BY ALL
 """
 
 
-def sellout_currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net amounts in the home currency: rate of the invoice month, else the latest rate.
+def with_home_rate(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
+    """``lines`` with ``rate`` to the home currency and its ``rate_source``: the invoice month's rate, else the latest.
 
     Budget rates ('bdgt') above zero only; several rates on one date take
     the largest.  The rate table is a fixed reference table (monthly
     rates per currency pair), so both lookups are broadcast.
     """
-    params = _params(spark, data_dir)
-    home = F.lower(param(params, "home_currency"))
+    home = F.lower(param(_params(spark, data_dir), "home_currency"))
     rates = (read_table(spark, data_dir, "fx_rates")
              .where((F.col("rate_type") == "bdgt") & (F.col("exch_rate") > 0)
                     & (F.lower(F.trim("to_ccy")) == home))
@@ -277,18 +276,22 @@ def sellout_currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame
     exact = rates.groupBy("ccy", "valid_date").agg(F.max("exch_rate").alias("exact_rate"))
     latest = rates.groupBy("ccy").agg(F.max(F.struct("valid_date", "exch_rate")).alias("_l")).select(
         "ccy", F.col("_l.exch_rate").alias("latest_rate"))
-    lines = _current(spark, data_dir).select(
-        *KEY, "currency", "net_amt", F.lower(F.trim("currency")).alias("ccy"),
-        F.date_format(F.trunc("invoice_date", "month"), "yyyyMMdd").cast("int").alias("valid_date"))
-    joined = (lines.join(F.broadcast(exact), ["ccy", "valid_date"], "left")
+    dated = lines.select("*", F.lower(F.trim("currency")).alias("ccy"),
+                         F.date_format(F.trunc("invoice_date", "month"), "yyyyMMdd").cast("int").alias("valid_date"))
+    joined = (dated.join(F.broadcast(exact), ["ccy", "valid_date"], "left")
               .join(F.broadcast(latest), "ccy", "left"))
     is_home = F.col("ccy") == home
     rate = (F.when(is_home, F.lit(1.0)).when(F.col("exact_rate").isNotNull(), F.col("exact_rate"))
             .otherwise(F.col("latest_rate")))
     source = (F.when(is_home, "home").when(F.col("exact_rate").isNotNull(), "exact")
               .when(F.col("latest_rate").isNotNull(), "latest").otherwise("none"))
-    return joined.select(*KEY, "currency", "net_amt", rate.alias("rate"), source.alias("rate_source"),
-                         (F.col("net_amt").cast("double") * rate).alias("net_home"))
+    return joined.select(*lines.columns, rate.alias("rate"), source.alias("rate_source"))
+
+
+def sellout_currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net amounts of the current lines in the home currency."""
+    lines = _current(spark, data_dir).select(*KEY, "currency", "net_amt", "invoice_date")
+    return with_home_rate(spark, data_dir, lines).drop("invoice_date").withColumn("net_home", F.col("net_amt").cast("double") * F.col("rate"))
 
 
 SELLOUT_CURRENCY_CONVERSION_SQL = "WITH " + TYPED_SELLOUT_CTE + """,

@@ -8,38 +8,42 @@ Compressed files (.gz) are read transparently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 
 
-def read_delimited(spark: SparkSession, path: str, columns: list[str], sep: str = ",", header: bool = False,
-                   skip_lines: int = 0, null_values: str = "", date_format: str | None = None,
-                   encoding: str = "UTF-8", max_lengths: dict[str, int] | None = None) -> DataFrame:
-    """Delimited landing files as text columns in the load's column order.
+def read_delimited(spark: SparkSession, path: str, columns: list[str] | str, sep: str = ",", header: bool = False,
+                   timestamp_format: str | None = None, encoding: str = "UTF-8", max_lengths: dict[str, int] | None = None) -> DataFrame:
+    """Delimited landing files in the load's column order, all as text or with the types of a declared schema.
 
-    ``skip_lines`` header lines are dropped, blank lines are skipped, empty
-    fields and ``null_values`` become NULL, over-long text is cut to the
-    column's length in ``max_lengths``, and unreadable lines keep their raw text in
-    ``_corrupt_record``.  Every row carries its source file name.
+    Values in quotes may hold separators, line breaks, backslashes and doubled
+    quotes.  The header line of every file and blank lines are skipped, values of
+    white space only become NULL, longer text is cut to the column's number of
+    characters in ``max_lengths``, and unreadable lines keep their raw text in
+    ``_corrupt_record``.  Rows carry the name of their file, unless a column of
+    the load has that name.
     """
-    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField(CORRUPT, StringType())])
-    reader = (spark.read.schema(schema).option("sep", sep).option("header", header)
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-              .option("nullValue", null_values).option("emptyValue", None).option("encoding", encoding)
+    fields = StructType.fromDDL(columns) if isinstance(columns, str) else StructType([StructField(c, StringType()) for c in columns])
+    reader = (spark.read.schema(StructType([*fields, StructField(CORRUPT, StringType())])).option("sep", sep).option("header", header)
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).option("encoding", encoding)
+              .option("multiLine", True).option("lineSep", "\n").option("quote", '"').option("escape", '"').option("enforceSchema", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    if date_format:
-        reader = reader.option("dateFormat", date_format)
-    df = reader.csv(path).withColumn("file_name", F.col("_metadata.file_name"))
-    if skip_lines:
-        # the first lines of every file are dropped, counted per file in file order
-        pos = F.row_number().over(Window.partitionBy("file_name").orderBy(F.monotonically_increasing_id()))
-        df = df.withColumn("_line", pos).where(F.col("_line") > skip_lines).drop("_line")
-    if max_lengths:
-        df = df.select(*[F.substring(c, 1, max_lengths[c]).alias(c) if c in max_lengths else F.col(c) for c in df.columns])
-    return df
+    if timestamp_format:
+        reader = reader.option("timestampNTZFormat", timestamp_format).option("timestampFormat", timestamp_format)
+    df = reader.csv(path)
+
+    def cleaned(field: StructField) -> Column:
+        value = F.col(field.name)
+        if not isinstance(field.dataType, StringType):
+            return value
+        length = (max_lengths or {}).get(field.name)
+        return F.when(value.rlike(r"\S"), F.substring(value, 1, length) if length else value).alias(field.name)
+
+    source = [] if "file_name" in fields.names else [F.col("_metadata.file_name").alias("file_name")]
+    return df.select(*[cleaned(f) for f in fields], CORRUPT, *source)
 
 
 def read_multiline_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -55,21 +59,6 @@ def read_text_corpus(spark: SparkSession, folder: str, pattern: str = "*.sql") -
     return df.select(F.col("_metadata.file_path").alias("source_name"), F.col("value").alias("definition"))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """One CSV file set with a header row per table (a new path per run)."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
-
-
-def write_json(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").json(path)
-
-
-def append_table(df: DataFrame, path: str, stamp: str | None = "load_ts") -> None:
-    """Append rows to a Parquet table, stamped with the load time (raw-history style)."""
-    out = df.withColumn(stamp, F.localtimestamp()) if stamp else df
-    out.write.mode("append").parquet(path)
-
-
 def insert_columns(df: DataFrame, target_columns: list[str]) -> DataFrame:
     """Rows arranged in a target table's column order; a column-count mismatch is an error."""
     if len(df.columns) != len(target_columns):

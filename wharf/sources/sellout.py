@@ -82,3 +82,8 @@ def latest_per_key(df: DataFrame, key=KEY, order=("loaded_at", "run_id")) -> Dat
 def current_lines(raw: DataFrame) -> DataFrame:
     """Typed lines, each key only from its latest load, its repeats once."""
     return latest_per_key(type_lines(raw))
+
+
+def integrated_lines(raw: DataFrame) -> DataFrame:
+    """Usable lines only (see :func:`quarantine_reason`), each key from the latest load that carries it."""
+    return latest_per_key(type_lines(raw).where(quarantine_reason().isNull()))

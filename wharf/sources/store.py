@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.operators.elt import delete_matching
 from wharf.session import run_folder
 
 
@@ -42,9 +43,13 @@ class TableStore:
         """Number of the newest complete version; 0 if there is none."""
         return max((v for v, complete in self._existing(name).items() if complete), default=0)
 
+    def new_version(self, name: str) -> str:
+        """Folder for the next version of a table or report."""
+        return self._path(name, max(self._existing(name), default=0) + 1)
+
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` as the new version of table ``name``; returns it read back."""
-        df.write.mode("errorifexists").parquet(self._path(name, max(self._existing(name), default=0) + 1))
+        df.write.mode("errorifexists").parquet(self.new_version(name))
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -60,8 +65,14 @@ class TableStore:
             df = self.read(name).join(own, column, "left_anti").select(*df.columns).unionByName(df)
         return self.overwrite(name, df)
 
-    def append_stamped(self, name: str, df: DataFrame, column: str = "load_ts") -> DataFrame:
-        """Append with a load timestamp column, as raw history tables keep."""
+    def append_loads(self, name: str, df: DataFrame, load: list[str], column: str = "load_ts") -> DataFrame:
+        """Add the rows of loads that the table does not hold yet, with a load timestamp column, as raw history tables keep.
+
+        ``load`` names the columns that tell one load from another.  Each load is
+        added once, however often a job is repeated.
+        """
+        if self.has(name):
+            df = delete_matching(df, self.read(name), load, null_safe=True)
         return self.append(name, df.withColumn(column, F.localtimestamp()))
 
     def read(self, name: str) -> DataFrame:
@@ -71,12 +82,15 @@ class TableStore:
         return self.current(name) > 0
 
     def write_csv(self, name: str, df: DataFrame) -> str:
-        """CSV file set with a header row, as report and anomaly files are kept."""
-        path = f"{self.root}/{name}.csv"
-        df.write.mode("errorifexists").option("header", True).csv(path)
+        """CSV file set with a header row, as report and anomaly files are kept; quotes inside cells are doubled.
+
+        Returns its folder.  A repeated run writes a new version beside the earlier one.
+        """
+        path = self.new_version(f"{name}.csv")
+        df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
         return path
 
     def write_json(self, name: str, df: DataFrame) -> str:
-        path = f"{self.root}/{name}.json"
+        path = self.new_version(f"{name}.json")
         df.write.mode("errorifexists").json(path)
         return path
