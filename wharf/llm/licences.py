@@ -118,7 +118,7 @@ def find_notices(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     scored = model.transform(vocabulary.transform(with_grams(found)))
     classes = F.array(*map(F.lit, names))
     best = scored.select("_key", "place", "paragraph", "lines", "words", F.get(classes, F.col("prediction").cast("int")).alias("predicted"),
-                         F.array_max(vector_to_array("probability")).alias("probability"))
+                         F.array_max(vector_to_array("probability")).alias("probability")).checkpoint()  # or the filter below would split and score anew for every condition
     family, wrapped = F.col("predicted"), F.col("lines").isNotNull()
     checked = best.withColumn("contained", F.when(wrapped, contained_share(family, F.col("words"), near=True)).otherwise(contained_share(family, F.col("words"))))
     sure = (F.col("probability") >= CONFIDENCE) & (F.col("contained") >= CONTAINED)
