@@ -38,3 +38,14 @@ def test_recall(spark):
         got.setdefault(r["query_id"], set()).add(r["vec_id"])
     assert got.keys() == want.keys() and {len(v) for v in got.values()} == {5}
     assert np.mean([i in got[q] for q, near in want.items() for _, i in near]) >= 0.9
+
+
+def test_a_query_meets_a_falling_share_of_more_vectors():
+    rng = np.random.default_rng(2)
+    vectors, shares = rng.normal(size=(30_000, 64)), []
+    for size in (1000, 6000, 30_000):
+        hashing = nearest.StableHash(64, nearest.projections_for(size))
+        own, asked = hashing.own(vectors[:size]), hashing.probes(vectors[:20])
+        assert all(set(o) <= set(a) for o, a in zip(own, asked))
+        shares.append(np.mean([np.isin(own, buckets).any(axis=1).mean() for buckets in asked]))
+    assert shares[0] > shares[1] + 0.1 > shares[2] + 0.2, shares
