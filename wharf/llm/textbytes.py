@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharf.session import shared_root
+
 #: Bytes worked on at once; a longer text is taken in several pieces.
 PIECE = 1 << 20
 #: Vectors added up by one task.
@@ -51,14 +53,19 @@ def bounded_sample(rows: DataFrame, identity: str, count: int) -> DataFrame:
 
 
 def sum_vectors(vectors: DataFrame) -> dict[str, np.ndarray]:
-    """Sums by ``name`` of the int64 vectors in rows of (name, part, vector).
+    """Sums by ``name`` of the int64 vectors in rows of (name, part, vector); ``part`` numbers the tasks they come from.
 
-    One vector per name reaches the driver; tasks add up ``FAN_IN`` at a time.
+    One vector per name reaches the driver; no task adds up more than ``FAN_IN``.
     """
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(v, np.int64) for v in rows["vector"])
         return pd.DataFrame({"name": rows["name"][:1], "part": rows["part"][:1] // FAN_IN, "vector": [total.tobytes()]})
 
-    for keys in (["name", F.expr(f"part div {FAN_IN}")], ["name"]):
-        vectors = vectors.groupBy(*keys).applyInPandas(add, "name string, part int, vector binary")
-    return {r["name"]: np.frombuffer(r["vector"], np.int64) for r in vectors.toLocalIterator()}
+    shared_root(vectors.sparkSession)
+    vectors = vectors.checkpoint()
+    last = vectors.agg(F.max("part")).first()[0] or 0
+    while True:
+        vectors = vectors.groupBy("name", F.expr(f"part div {FAN_IN}")).applyInPandas(add, "name string, part int, vector binary")
+        last //= FAN_IN
+        if not last:
+            return {r["name"]: np.frombuffer(r["vector"], np.int64) for r in vectors.toLocalIterator()}
