@@ -30,7 +30,7 @@ def test_round_trip_with_odd_pages(spark, tmp_path):
     noise = "".join(chr(0x4E00 + hash((7, i)) % 20000) for i in range(500))
     rows = [(5, "http://a/ b\r\nX: y", "<p>é</p>"), (-3, None, "<p>é</p>"), (1, "u", None), (2, "u", ""), (9, "u", archive.SEPARATOR * 3 + noise),
             (1 << 62, "u", noise), (-(1 << 63), "u", "\r\n\r\n"), (10, "u", "x" * 3_000_000)]
-    frame = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3)
+    frame = spark.createDataFrame(rows + [(None, "u", "<p>é</p>")], "page_id bigint, url string, html string").repartition(3)
     folder = archive.write_archive(frame, f"{tmp_path}/a")
     got = archive.read_archive(spark, folder).collect()
     assert {r["page_id"]: (r["payload_bytes"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in got} == expected(rows)

@@ -118,9 +118,10 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
     with the smallest key is a response and the others revisit it.  A missing
     payload is written as an empty one, a missing address is left out.  Rows
-    that repeat the smallest key are all responses.  Other columns are not
-    archived.
+    that repeat the smallest key are all responses.  Rows without a key are left
+    out, as a record is named by it.  Other columns are not archived.
     """
+    pages = pages.where(F.col(key).isNotNull())
     dictionary, date = train_dictionary(pages, key, payload), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = with_first_page(pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), F.coalesce(payload, F.lit("")).alias("payload")), least_bytes)
 
