@@ -36,6 +36,10 @@ CONTEXT_CHARS = 80
 SUPPORT = 5
 #: Share of a pattern's occurrences that known identifiers must follow.
 PRECISION = 0.5
+#: Hash values by which word pairs are told apart before they are counted.
+MARKS = 1 << 20
+#: One of so many texts is looked at to rule out word pairs that are common everywhere.
+PARTS = 16
 
 SPAN = "struct<first:int,end:int,value:string,context:string>"
 
@@ -97,12 +101,20 @@ def with_spans(docs: DataFrame, text: str) -> DataFrame:
     return seeded.withColumn("_loose", loose_spans(body, [f"_{kind}" for kind in KINDS]))
 
 
-def pair_counts(docs: DataFrame, text: str) -> DataFrame:
-    """(context, total): how often each pair of words occurs in all texts."""
+def pair_counts(docs: DataFrame, text: str, asked: DataFrame) -> DataFrame:
+    """(context, total): how often each pair of words in ``asked`` occurs in all texts.
+
+    Other pairs are left out before the count by their hash values, of which
+    there are at most ``MARKS`` to broadcast, however many pairs are asked for.
+    """
+    def mark(context: str) -> Column:
+        return F.pmod(F.xxhash64(context), F.lit(MARKS)).alias("mark")
+
     words = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
     pairs = docs.where(F.col(text).isNotNull()).select(words.alias("w")).select(
         F.explode(F.zip_with(F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))), F.slice("w", 2, F.size("w")), lambda a, b: F.concat(a, F.lit(" "), b))).alias("context"))
-    return pairs.groupBy("context").agg(F.count("*").alias("total"))
+    worth = pairs.select("context", mark("context")).join(F.broadcast(asked.select(mark("context")).distinct()), "mark", "left_semi")
+    return worth.groupBy("context").agg(F.count("*").alias("total")).join(asked.select("context"), "context")
 
 
 def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, list[str]]:
@@ -120,8 +132,11 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, list[str]]:
     every = F.flatten(F.array(*[listed(kind) for kind in (*KINDS, "loose")]))
     found = spans.select(F.explode(every).alias("s")).select("s.*").groupBy("kind", "value", "context").count().checkpoint()
     # only pairs before enough different values, known or not, can ever be supported
-    able = found.where("context like '_% _%'").groupBy("context").agg(F.count_distinct("value").alias("values")).where(F.col("values") >= SUPPORT).select("context")
-    totals = pair_counts(docs, text).join(able, "context").checkpoint()
+    able = found.where("context like '_% _%'").groupBy("context").agg(F.count_distinct("value").alias("values"), F.sum("count").alias("most")).where(F.col("values") >= SUPPORT)
+    # and what occurs too often in a part of the texts is no better in all of them
+    part = pair_counts(docs.where(F.xxhash64(text) % PARTS == 0), text, able)
+    able = able.join(part, "context", "left").where(F.col("total").isNull() | (F.col("most") >= PRECISION * F.col("total"))).select("context").checkpoint()
+    totals = pair_counts(docs, text, able).checkpoint()
     seeds = found.where("kind != 'loose'")
     loose, known = found.where("kind = 'loose'").drop("kind"), seeds
     accepted = docs.sparkSession.createDataFrame([], "context string, kind string")
