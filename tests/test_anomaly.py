@@ -5,10 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+from wharf.operators.anomaly import neighbours
 from wharf.operators.anomaly.covariance import _det, fit_mcd
 from wharf.operators.anomaly.forest import fit_forest, quantile_cut, score_forest
 from wharf.operators.anomaly.itree import average_path, fit_forest_local, isolation_scores
-from wharf.operators.anomaly.neighbours import local_outlier_factor, nearest_neighbours
+from wharf.operators.anomaly.neighbours import local_outlier_factor, near_neighbours, nearest_neighbours
 
 
 def _points(n=400, seed=3):
@@ -109,3 +110,15 @@ def test_neighbours_with_a_hot_group_of_copies(spark):
         assert list(grp["nid"]) == list(ids[want_nb[q - 1]])
     lof = local_outlier_factor(nb).toPandas().set_index("qid").sort_index()
     assert np.allclose(lof["lof"].to_numpy(), want_lof, rtol=1e-6)
+
+
+def test_tree_neighbours_give_the_exact_factor_for_nearly_all_rows(spark, monkeypatch):
+    # made-up points: dense and sparse spots, copies, far outliers; tasks and leaves small enough for many cuts
+    monkeypatch.setattr(neighbours, "TASK_ROWS", 1500)
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(size=(5000, 4)), rng.normal(3, 0.1, size=(1500, 4)), rng.normal(0, 20, size=(60, 4))])
+    x[100:400] = x[7]
+    columns = ["a", "b", "c", "d"]
+    want = local_outlier_factor(nearest_neighbours(_frame(spark, x), "admission_id", columns, 20)).toPandas().set_index("qid")["lof"].sort_index()
+    got = local_outlier_factor(near_neighbours(_frame(spark, x), "admission_id", columns, 20)).toPandas().set_index("qid")["lof"].sort_index()
+    assert len(got) == len(x) and (np.abs(got / want - 1) <= 0.05).mean() >= 0.99

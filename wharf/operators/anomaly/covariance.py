@@ -1,21 +1,27 @@
 """Minimum covariance determinant (robust location and scatter) on Spark.
 
-Candidate fits come from many random starts refined by concentration
-steps on a bounded, repeatable sample; the best candidates are then refined
-on the whole table, where one concentration step is two passes: the
-h/N-quantile of the current Mahalanobis distances, then the mean and
-scatter (sums of x and x x') of the rows at or below it.  The p x p
-matrices are the only state brought to the driver.
+All rows are dealt into groups of bounded size.  Random starts run in every
+group, refined by concentration steps inside it.  The best fits of all groups
+are then refined together on the whole table, until the best determinant no
+longer falls.  There, one step is two passes for all fits at once: the
+h/N-quantile of each fit's Mahalanobis distances, then the sums of x and x x'
+of the rows at or below it.  The p x p matrices are the only state brought to
+the driver.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharf.operators.sampling import row_hash
+from wharf.operators.grouping import spread_groups
+
+#: Rows in which random starts look for a fit together.
+GROUP_ROWS = 1500
 
 
 def with_distance(pts: DataFrame, features: list[str], location: np.ndarray, precision: np.ndarray,
@@ -41,32 +47,6 @@ def with_distance(pts: DataFrame, features: list[str], location: np.ndarray, pre
     return pts.select(*cols).mapInPandas(distance, schema)
 
 
-def _scatter_sums(inside: DataFrame, features: list[str]):
-    """(count, sum of x, sum of x x') of the rows of ``inside``: per-batch sums in Python, one Spark sum."""
-    p = len(features)
-    names = [f"s{i}" for i in range(p)] + [f"q{i}_{j}" for i in range(p) for j in range(i, p)]
-
-    def sums(batches):
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            row = {"n": float(len(x))}
-            s = x.sum(axis=0)
-            q = x.T @ x
-            row.update({f"s{i}": s[i] for i in range(p)})
-            row.update({f"q{i}_{j}": q[i, j] for i in range(p) for j in range(i, p)})
-            yield pd.DataFrame([row])
-
-    schema = ", ".join(["n double"] + [f"{c} double" for c in names])
-    total = inside.select(*features).mapInPandas(sums, schema).agg(
-        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in names]).first()
-    sx = np.array([total[f"s{i}"] for i in range(p)])
-    sxx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            sxx[i, j] = sxx[j, i] = total[f"q{i}_{j}"]
-    return total["n"], sx, sxx
-
-
 def _fit(x: np.ndarray):
     mu = x.mean(axis=0)
     cov = np.cov(x, rowvar=False, bias=True).reshape(x.shape[1], x.shape[1])
@@ -121,37 +101,69 @@ def _sample_candidates(x: np.ndarray, h_share: float, seed: int, starts: int, ke
     return best[:keep]
 
 
-def fit_mcd(df: DataFrame, features: list[str], seed: int = 42, starts: int = 500, sample_rows: int = 1500,
-            keep: int = 1, max_steps: int = 4, accuracy: int = 100000, tolerance: float = 1e-6,
-            refine_rows: int = 20000):
-    """(location, covariance, h) of the minimum-covariance-determinant fit of ``df``'s ``features``."""
+def _group_fits(pts: DataFrame, features: list[str], n: int, h_share: float, seed: int, starts: int, keep: int) -> list[tuple]:
+    """The ``keep`` best (location, covariance) of random starts in groups of about ``GROUP_ROWS`` rows, every row in one."""
+    groups = max(1, n // GROUP_ROWS)
+    each = max(2, starts // groups)
+
+    def fit(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf.sort_values(features)[features].to_numpy(dtype=float)
+        best = _sample_candidates(x, h_share, seed + int(key[0]), each, keep)
+        return pd.DataFrame({"det": [d for d, _, _ in best], "location": [mu.tolist() for _, mu, _ in best], "covariance": [c.ravel().tolist() for _, _, c in best]})
+
+    # by place in the stored rows, so that copies of one row spread over the groups
+    dealt = pts.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(groups)))
+    fits = (spread_groups(dealt, ["_group"], groups).groupBy("_group").applyInPandas(fit, "det double, location array<double>, covariance array<double>")
+            .where(~F.isnan("det")).orderBy("det", "location").limit(keep).collect())
+    return [(np.array(r["location"]), np.array(r["covariance"]).reshape(len(features), -1)) for r in fits]
+
+
+def _concentrate(pts: DataFrame, features: list[str], fits: list[tuple], share: float, accuracy: int) -> list[tuple]:
+    """One concentration step on all rows for each (location, covariance): (log determinant, location, covariance)."""
+    p, models = len(features), [(mu, np.linalg.pinv(cov)) for mu, cov in fits]
+
+    def distances(x: np.ndarray) -> np.ndarray:
+        return np.stack([np.einsum("ij,jk,ik->i", x - mu, prec, x - mu) for mu, prec in models], axis=1)
+
+    def measure(batches):
+        for pdf in batches:
+            yield pd.DataFrame(distances(pdf[features].to_numpy(dtype=float)), columns=names)
+
+    names = [f"d{i}" for i in range(len(models))]
+    cuts = pts.mapInPandas(measure, ", ".join(f"{c} double" for c in names)).agg(*[F.percentile_approx(c, share, accuracy).alias(c) for c in names]).first()
+
+    def sums(batches):
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            for i, inside in enumerate((distances(x) <= np.array(cuts)).T):
+                near = x[inside]
+                yield pd.DataFrame({"fit": i, "place": np.arange(1 + p + p * p), "total": np.concatenate([[len(near)], near.sum(axis=0), (near.T @ near).ravel()])})
+
+    totals = np.zeros((len(models), 1 + p + p * p))
+    for r in pts.mapInPandas(sums, "fit int, place int, total double").groupBy("fit", "place").agg(F.sum("total").alias("total")).collect():
+        totals[r["fit"], r["place"]] = r["total"]
+    out = []
+    for m, *rest in totals:
+        mu = np.array(rest[:p]) / m
+        cov = np.array(rest[p:]).reshape(p, p) / m - np.outer(mu, mu)
+        out.append((_det(cov), mu, cov))
+    return out
+
+
+def fit_mcd(df: DataFrame, features: list[str], seed: int = 42, starts: int = 500, keep: int = 10, accuracy: int = 100000,
+            tolerance: float = 1e-6):
+    """(location, covariance, h) of the minimum-covariance-determinant fit of ``df``'s ``features``.
+
+    Two steps on all rows leave the three best of ``keep`` fits; these go on
+    until the best log determinant falls by less than ``tolerance``.
+    """
     pts = df.select(*[F.col(c).cast("double").alias(c) for c in features]).checkpoint(eager=True)
     n = pts.count()
-    p = len(features)
-    h = (n + p + 1) // 2
-    # a bounded, repeatable sample (at most refine_rows rows): random starts run on its first
-    # sample_rows rows, the best starts are refined on all of it, the full table only polishes
-    sample = pts.withColumn("_h", row_hash(pts, seed)).orderBy("_h", *features).limit(refine_rows).toPandas()
-    big = sample[features].to_numpy(dtype=float)
-    candidates = _sample_candidates(big[:sample_rows], h / n, seed, starts, keep)
-    hb = max(p + 1, int(np.ceil(h / n * len(big))))
-    candidates = sorted(((_det(c), mu, c) for mu, c in (_c_steps(big, hb, mu, cov, 100) for _, mu, cov in candidates)),
-                        key=lambda t: t[0])
-    best = None
-    for _, mu, cov in candidates:
-        det = np.inf
-        for _ in range(max_steps):
-            scored = with_distance(pts, features, mu, np.linalg.pinv(cov), features).checkpoint(eager=True)
-            cut = scored.select(F.percentile_approx("_d2", h / n, accuracy)).first()[0]
-            m, s, sxx = _scatter_sums(scored.where(F.col("_d2") <= cut), features)
-            new_mu = s / m
-            new_cov = sxx / m - np.outer(new_mu, new_mu)
-            new_det = _det(new_cov)
-            if not new_det < det - tolerance:
-                if new_det <= det:
-                    mu, cov, det = new_mu, new_cov, new_det
-                break
-            mu, cov, det = new_mu, new_cov, new_det
-        if best is None or det < best[0]:
-            best = (det, mu, cov)
-    return best[1], best[2], h
+    h = (n + len(features) + 1) // 2
+    fits, best = _group_fits(pts, features, n, h / n, seed, starts, keep), (np.inf, None, None)
+    for step in count(1):
+        stepped = sorted(_concentrate(pts, features, fits, h / n, accuracy), key=lambda f: f[0])
+        fallen, best = best[0] - stepped[0][0], min(best, stepped[0], key=lambda f: f[0])
+        if step > 2 and not fallen > tolerance:
+            return best[1], best[2], h
+        fits = [(mu, cov) for _, mu, cov in (stepped if step < 2 else stepped[:3])]

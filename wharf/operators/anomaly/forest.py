@@ -1,42 +1,49 @@
 """Isolation forest on Spark: sampled tree growth on executors, broadcast scoring.
 
 Each tree is grown on psi = min(N, max_samples) rows drawn without
-replacement: a row belongs to tree t's sample when its seeded hash for t is
-among the psi smallest.  Rows first pass a Bernoulli pre-filter on that
-same hash (a slightly generous rate), so only about psi rows per tree ever
-leave the scan, and a per-tree top-psi keeps exactly the smallest hashes.
-Trees are grown in parallel (one group per tree, psi rows each), collected
-(size bounded by trees x 2 psi nodes) and broadcast; scoring is a
-vectorised pass over Arrow batches.
+replacement.  All rows are numbered once; every tree draws its positions, and
+one join with those few draws fetches the rows.  Trees are grown in parallel
+(one group per tree, psi rows each), collected (size bounded by trees x 2 psi
+nodes) and broadcast; scoring is a vectorised pass over Arrow batches.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.operators.anomaly.itree import grow_tree, height_limit, isolation_scores
 from wharf.operators.grouping import spread_groups
 from wharf.operators.ordering import global_positions
 
-MASK63 = 0x7FFFFFFFFFFFFFFF
 TREE_SCHEMA = ("tree int, feature array<int>, threshold array<double>, left array<int>, right array<int>, "
                "size array<bigint>")
 
 
-def _tree_samples(df: DataFrame, id_col: str, features: list[str], trees: int, psi: int, n: int, seed: int) -> DataFrame:
-    rate = min(1.0, (psi + 10.0 * math.sqrt(psi) + 50.0) / max(n, 1))
-    limit = MASK63 if rate >= 1.0 else int(rate * MASK63)
-    # one generated row per (row, tree), filtered at once inside the same code-generated stage
-    u = F.xxhash64(F.lit(seed), F.col("_tree"), F.col(id_col)).bitwiseAND(F.lit(MASK63))
-    cand = (df.select(id_col, *features, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("_tree"))
-            .withColumn("_u", u).where(F.col("_u") <= F.lit(limit)))
-    w = Window.partitionBy("_tree").orderBy("_u", id_col)
-    return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r")
+def tree_samples(placed: DataFrame, n: int, trees: int, psi: int, seed: int, skip: tuple[int, int] = (0, 0)) -> DataFrame:
+    """``psi`` rows for each ``_tree``, in the random order ``_draw``, from rows numbered by ``_pos`` up to ``n``.
+
+    Positions from ``skip[0]`` up to (not including) ``skip[1]`` are never drawn.
+    """
+    start, end = skip
+
+    def draw(batches):
+        for pdf in batches:
+            for t in pdf["id"]:
+                at = np.random.default_rng([seed, 1, t]).choice(n - (end - start), size=psi, replace=False) + 1
+                yield pd.DataFrame({"_tree": t, "_draw": np.arange(psi), "_pos": np.where(at >= start, at + (end - start), at) if end > start else at})
+
+    draws = placed.sparkSession.range(trees).mapInPandas(draw, "_tree int, _draw int, _pos bigint")
+    # trees x psi numbers, whatever the number of rows
+    return placed.join(F.broadcast(draws), "_pos").drop("_pos")
+
+
+def as_tree(row) -> tuple:
+    """A row of ``TREE_SCHEMA`` as the arrays of a flat tree."""
+    return (np.array(row["feature"], dtype=np.int32), np.array(row["threshold"]), np.array(row["left"], dtype=np.int32),
+            np.array(row["right"], dtype=np.int32), np.array(row["size"], dtype=np.int64))
 
 
 def fit_forest(df: DataFrame, id_col: str, features: list[str], trees: int = 200, max_samples: int = 1000,
@@ -44,14 +51,14 @@ def fit_forest(df: DataFrame, id_col: str, features: list[str], trees: int = 200
     """(list of flat trees, psi) for the rows of ``df``; features must be non-NULL numbers."""
     n = df.count()
     psi = max(1, min(n, max_samples))
-    samples = _tree_samples(df, id_col, features, trees, psi, n, seed)
+    samples = tree_samples(global_positions(df.select(id_col, *features), [id_col]), n, trees, psi, seed)
     limit = height_limit(psi)
     nfeat = len(features)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         t = int(pdf["_tree"].iloc[0])
         rng = np.random.default_rng([seed, t])
-        x = pdf.sort_values(["_u", id_col])[features].to_numpy(dtype=float)
+        x = pdf.sort_values("_draw")[features].to_numpy(dtype=float)
         k = max(1, int(round(max_features * nfeat)))
         feats = np.sort(rng.choice(nfeat, size=k, replace=False)) if k < nfeat else None
         f, th, lf, rt, sz = grow_tree(x, rng, limit, feats)
@@ -59,9 +66,7 @@ def fit_forest(df: DataFrame, id_col: str, features: list[str], trees: int = 200
                              "left": [lf.tolist()], "right": [rt.tolist()], "size": [sz.tolist()]})
 
     grown = spread_groups(samples, ["_tree"], trees).groupBy("_tree").applyInPandas(grow, TREE_SCHEMA)
-    forest = [(np.array(r["feature"], dtype=np.int32), np.array(r["threshold"]), np.array(r["left"], dtype=np.int32),
-               np.array(r["right"], dtype=np.int32), np.array(r["size"], dtype=np.int64))
-              for r in sorted(grown.collect(), key=lambda r: r["tree"])]
+    forest = [as_tree(r) for r in sorted(grown.collect(), key=lambda r: r["tree"])]
     return forest, psi
 
 

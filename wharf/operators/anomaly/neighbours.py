@@ -23,6 +23,12 @@ from pyspark.sql import functions as F
 from wharf.operators.grouping import spread_groups
 from wharf.operators.sampling import row_hash
 
+#: Points compared with each other, dealt to one task on average, parts of one tree at most, and points sampled for each part.
+LEAF_ROWS = 1500
+TASK_ROWS = 50_000
+MOST_PARTS = 4096
+SAMPLED = 64
+
 
 def _local_knn(pdf: pd.DataFrame, features: list[str], k: int) -> pd.DataFrame:
     data = pdf[pdf["_role"] == 0]
@@ -70,15 +76,84 @@ def nearest_neighbours(df: DataFrame, id_col: str, features: list[str], k: int,
     The first k+1 ids per feature vector are found with a per-task limited
     top-k, so a vector held by a third of all rows costs no single task.
     """
+    head, copies = _set_copies_aside(df, id_col, features, k)
+    return _search(head, features, k, seed, block_rows).unionByName(copies)
+
+
+def _set_copies_aside(df: DataFrame, id_col: str, features: list[str], k: int) -> tuple[DataFrame, DataFrame]:
+    """(points to search, neighbours of the other points): at most k + 1 points of each feature vector need a search."""
     pts = df.select(F.col(id_col).cast("long").alias("_id"), *[F.col(c).cast("double").alias(c) for c in features])
     w = Window.partitionBy(*features).orderBy("_id")
     ranked = pts.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") <= k + 1).checkpoint(eager=True)
     head = ranked.drop("_copy")
     tail = pts.join(head.select("_id"), "_id", "left_anti")
     firsts = ranked.where(F.col("_copy") <= k).select(*features, F.col("_id").alias("nid"), F.col("_copy").alias("rank"))
-    copies = tail.join(firsts, features).select(F.col("_id").alias("qid"), "nid", F.lit(0.0).alias("dist"),
-                                                F.col("rank").cast("int").alias("rank"))
-    return _search(head, features, k, seed, block_rows).unionByName(copies)
+    return head, tail.join(firsts, features).select(F.col("_id").alias("qid"), "nid", F.lit(0.0).alias("dist"),
+                                                    F.col("rank").cast("int").alias("rank"))
+
+
+def _random_cuts(x: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Directions and cuts of a tree that halves ``x`` ``depth`` times; the children of node i are 2i + 1 and 2i + 2."""
+    directions, cuts = rng.normal(size=(2 ** depth - 1, x.shape[1])), np.zeros(2 ** depth - 1)
+    node = np.zeros(len(x), dtype=np.int64)
+    for i in range(len(cuts)):
+        inside = node == i
+        if inside.any():
+            along = x[inside] @ directions[i]
+            cuts[i] = np.median(along)
+            node[inside] = 2 * i + 1 + (along > cuts[i])
+    return directions, cuts
+
+
+def _nearest_in_leaves(ids: np.ndarray, x: np.ndarray, k: int, rng: np.random.Generator) -> pd.DataFrame:
+    """The k nearest points within leaves of at most ``LEAF_ROWS``, which random cuts through the middle leave of ``x``."""
+    waiting, found = [np.arange(len(x))], []
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) > LEAF_ROWS:
+            order = rows[np.argsort(x[rows] @ rng.normal(size=x.shape[1]), kind="stable")]
+            waiting += [order[:len(order) // 2], order[len(order) // 2:]]
+        elif len(rows) > 1:
+            near, count = x[rows], min(k, len(rows) - 1)
+            squares = sum((near[:, None, j] - near[None, :, j]) ** 2 for j in range(x.shape[1]))
+            np.fill_diagonal(squares, np.inf)
+            some = np.argpartition(squares, min(count + 8, len(rows) - 1), axis=1)[:, :count + 8]
+            distance = np.take_along_axis(squares, some, axis=1)
+            best = np.lexsort((ids[rows][some], distance), axis=1)[:, :count]
+            found.append(pd.DataFrame({"qid": np.repeat(ids[rows], count), "nid": ids[rows][np.take_along_axis(some, best, axis=1)].ravel(),
+                                       "dist": np.sqrt(np.take_along_axis(distance, best, axis=1)).ravel()}))
+    return pd.concat(found) if found else pd.DataFrame({"qid": [], "nid": [], "dist": []})
+
+
+def near_neighbours(df: DataFrame, id_col: str, features: list[str], k: int, seed: int = 42, trees: int = 8) -> DataFrame:
+    """(qid, nid, dist, rank) as :func:`nearest_neighbours`, nearly always the same rows, with bounded work per row.
+
+    Each tree of random cuts deals all points into leaves of at most
+    ``LEAF_ROWS``, and a point is compared with those of its leaf.  What one
+    tree separates, others keep together.  The upper cuts come from a bounded
+    sample and deal the points to tasks; the tasks go on by themselves.
+    """
+    pts, copies = _set_copies_aside(df, id_col, features, k)
+    depth = int(np.log2(np.clip(pts.count() // TASK_ROWS, 1, MOST_PARTS)))
+    sample = pts.withColumn("_h", row_hash(pts, seed)).orderBy("_h", "_id").limit(SAMPLED << depth).toPandas()[features].to_numpy(dtype=float)
+    model = pts.sparkSession.sparkContext.broadcast([_random_cuts(sample, depth, np.random.default_rng([seed, t])) for t in range(trees)])
+
+    def deal(batches):
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            for t, (directions, cuts) in enumerate(model.value):
+                node = np.zeros(len(x), dtype=np.int64)
+                for _ in range(depth):
+                    node = 2 * node + 1 + (np.einsum("ij,ij->i", x, directions[node]) > cuts[node])
+                yield pdf.assign(_tree=np.int32(t), _part=node)
+
+    def search(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_id")
+        return _nearest_in_leaves(pdf["_id"].to_numpy(), pdf[features].to_numpy(dtype=float), k, np.random.default_rng([seed, 1, *map(int, key)]))
+
+    schema = ", ".join(["_id bigint"] + [f"`{c}` double" for c in features] + ["_tree int", "_part bigint"])
+    dealt = spread_groups(pts.mapInPandas(deal, schema), ["_tree", "_part"], trees << depth)
+    return _top_k(dealt.groupBy("_tree", "_part").applyInPandas(search, "qid bigint, nid bigint, dist double"), k).unionByName(copies)
 
 
 def _search(pts: DataFrame, features: list[str], k: int, seed: int, block_rows: int) -> DataFrame:

@@ -108,18 +108,22 @@ def sellout_quality_stream(spark: SparkSession, landing_dir: str, table_dir: str
 
 def grocery_file_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 4, available_now: bool = True) -> StreamingQuery:
-    """Weekly grocery files unpivoted as they arrive; a file seen again replaces its earlier rows."""
+    """Weekly grocery files unpivoted as they arrive; a file seen again replaces its earlier rows.
+
+    Of copies that arrive in one batch, the one landed last counts.
+    """
     work = VersionedTable(spark, f"{table_dir}/grocery_work")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if work.is_committed(batch_id):
             return
-        fresh = weekly_rows(batch)
-        names = batch.select("file_name").distinct()
+        names = batch.groupBy("file_name").agg(F.max("_landed").alias("_landed"))
+        fresh = weekly_rows(batch.join(names, ["file_name", "_landed"], "left_semi").drop("_landed"))
         kept = work.current(GROCERY_WORK_SCHEMA).join(names, "file_name", "left_anti")
         work.commit(batch_id, kept.unionByName(fresh))
 
-    return _run(_landing_stream(spark, landing_dir, GROCERY_RAW_SCHEMA, files_per_batch), handle, checkpoint_dir,
+    landed = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("_landed")
+    return _run(_landing_stream(spark, landing_dir, GROCERY_RAW_SCHEMA, files_per_batch).select("*", landed), handle, checkpoint_dir,
                 available_now)
 
 
