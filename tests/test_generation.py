@@ -46,3 +46,22 @@ def test_defects_are_labelled_and_detected(spark):
     assert rows.where("defect = 'invalid_value' AND age BETWEEN 0 AND 120").count() == 0
     dup = rows.where("defect = 'duplicate_key'").select("admission_id").distinct().collect()
     assert [r.admission_id for r in dup] == [1]
+
+
+def test_a_typed_load_rejects_exactly_the_broken_rows(spark, tmp_path):
+    rows = generation.invalid_data_files(spark, _data(), out_dir=str(tmp_path)).toPandas()
+    assert ((rows.status == "rejected") == (rows.defect != "none")).all()
+    assert (rows.column_name.isna() == (rows.defect == "none")).all()
+    for name, own in rows.groupby("table_name"):
+        table = spark.read.parquet(f"{_data()}/{name}.parquet")
+        assert sorted(own.row_no) == list(range(1, table.count() + 1))
+        assert set(own.defect[:10]) <= {"none", "invalid_date", "not_a_number", "missing_required"}
+        assert {"none", "invalid_date", "missing_required"} | ({"not_a_number"} if name != "outlet_loads" else set()) == set(own.defect)
+        assert 0.4 < (own.defect != "none").mean() <= 0.5
+
+
+def test_all_values_can_be_drawn(spark):
+    values = spark.range(3000).selectExpr("CAST(id AS STRING) AS v")
+    drawn = generation._drawn(spark.range(30_000), values, 7)
+    assert drawn.count() == drawn.where("v is not null").count() == 30_000
+    assert drawn.select("v").distinct().count() > 2990

@@ -2,21 +2,24 @@
 
 Rows come from ``spark.range(n)`` with values picked by seeded hashes, so
 generation is distributed and repeatable: the same seed gives the same
-rows on any cluster.  Value pools (categories, date span, lengths) are read
+rows on any cluster.  Bounds (date span, lengths) are read
 from the real table with bounded aggregates.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.operators.ordering import global_positions
 from wharf.plans.admissions import CONDITION_PLACEHOLDERS, GENDER_DOMAIN
+from wharf.sources.files import CORRUPT, read_delimited
 from wharf.sources.store import TableStore
 from wharf.sources.tables import read_table
 
 MASK = 0x7FFFFFFFFFFFFFFF
-POOL_LIMIT = 1000
 
 
 def _u(seed: int, salt: str) -> Column:
@@ -29,12 +32,16 @@ def _pick(pool: list, seed: int, salt: str) -> Column:
     return F.element_at(arr, (F.floor(_u(seed, salt) * len(pool)) + 1).cast("int"))
 
 
-def _pool(df: DataFrame, column: str, where: Column | None = None) -> list:
-    """Up to POOL_LIMIT distinct non-NULL values of a column, smallest first (a bounded collect)."""
-    q = df.where(F.col(column).isNotNull())
-    if where is not None:
-        q = q.where(where)
-    return [r[0] for r in q.select(column).distinct().orderBy(column).limit(POOL_LIMIT).collect()]
+def _drawn(rows: DataFrame, values: DataFrame, seed: int) -> DataFrame:
+    """``rows`` with a value drawn for each from the only column of ``values``, every distinct one being as likely.
+
+    The distinct values are numbered, and a row fetches the number that its hash
+    names, so there may be any number of them.
+    """
+    column = values.columns[0]
+    numbered = global_positions(values.where(F.col(column).isNotNull()).distinct(), [column])
+    place = F.floor(_u(seed, column) * numbered.count()) + 1
+    return rows.withColumn("_pos", place).join(numbered, "_pos", "left").drop("_pos")
 
 
 def _fit(c: Column, max_len) -> Column:
@@ -44,24 +51,21 @@ def _fit(c: Column, max_len) -> Column:
 def generate_outlets(spark: SparkSession, outlets: DataFrame, n: int = 50, seed: int = 42) -> DataFrame:
     """n schema-valid outlet rows: required columns filled, text within observed lengths, unique keys."""
     lengths = outlets.agg(*[F.max(F.length(c)).alias(c) for c in outlets.columns if c != "load_date"]).first()
-    dates = _pool(outlets, "load_date")
-    banners = _pool(outlets, "banner")
-    grades = [g.strip().upper() for g in _pool(outlets, "grade")][:26] or ["A"]
-    states = _pool(outlets, "state")
     base = spark.range(n)
+    for values in (outlets.select("load_date"), outlets.select("banner"), outlets.select("state"), outlets.select(F.upper(F.trim("grade")).alias("grade"))):
+        base = _drawn(base, values, seed)
     num = (F.col("id") + F.lit(90000000)).cast("string")
     return base.select(
-        _pick(dates, seed, "date").alias("load_date"),
+        "load_date",
         _fit(num, lengths["acct_key"]).alias("acct_key"),
         _fit(_pick(["1", "2", "3", "4"], seed, "type"), lengths["acct_type_key"]).alias("acct_type_key"),
         _fit(F.lpad(num, 10, "0"), lengths["outlet_code"]).alias("outlet_code"),
         _fit(F.concat(F.lit("ST"), F.lpad((F.floor(_u(seed, "store") * 99999)).cast("string"), 5, "0")),
              lengths["store_code"]).alias("store_code"),
         _fit(F.concat(F.lit("Outlet "), F.col("id").cast("string")), lengths["outlet_name"]).alias("outlet_name"),
-        _fit(_pick(banners, seed, "banner"), lengths["banner"]).alias("banner"),
-        _fit(_pick(states, seed, "state"), lengths["state"]).alias("state"),
+        "banner", "state",
         _fit(F.lit("90000000"), lengths["parent_key"]).alias("parent_key"),
-        _fit(_pick(grades, seed, "grade"), lengths["grade"]).alias("grade"),
+        "grade",
         F.concat(F.lit("o"), F.col("id").cast("string"), F.lit("@x.io")).alias("email"),
         _fit(F.concat(F.lit("04"), F.lpad((F.floor(_u(seed, "phone") * 1e8)).cast("long").cast("string"), 8, "0")),
              lengths["phone"]).alias("phone"))
@@ -80,17 +84,17 @@ DEFECTS = ["negative_value", "duplicate_key", "date_order", "missing_value", "in
 def clean_admissions(spark: SparkSession, admissions: DataFrame, n: int, seed: int) -> DataFrame:
     """n admissions-shaped rows that pass every admissions check, with values drawn from the real table."""
     placeholder = F.lower(F.col("medical_condition")).isin(CONDITION_PLACEHOLDERS) | (F.trim("medical_condition") == "")
-    conditions = _pool(admissions, "medical_condition", ~placeholder) or ["Asthma"]
+    rows = _drawn(spark.range(n), admissions.where(~placeholder).select("medical_condition"), seed)
     span = admissions.agg(F.min("admitted_on").alias("lo"), F.max("admitted_on").alias("hi"),
                           F.percentile_approx(F.when(F.col("billing_amount") >= 0, F.col("billing_amount")), 0.9).alias("b")).first()
     days = max(1, (span["hi"] - span["lo"]).days) if span["lo"] else 365
     admitted = F.date_add(F.lit(span["lo"] or "2023-01-01").cast("date"), F.floor(_u(seed, "adm") * days).cast("int"))
-    return spark.range(n).select(
+    return rows.select(
         (F.col("id") + 1).alias("admission_id"), F.floor(_u(seed, "age") * 100).cast("int").alias("age"),
         _pick(GENDER_DOMAIN, seed, "gender").alias("gender"),
         F.round(_u(seed, "bill") * float(span["b"] or 50000.0), 2).alias("billing_amount"),
         admitted.alias("admitted_on"), F.date_add(admitted, F.floor(_u(seed, "stay") * 30).cast("int")).alias("discharged_on"),
-        _pick(conditions, seed, "cond").alias("medical_condition"), "id")
+        F.coalesce("medical_condition", F.lit("Asthma")).alias("medical_condition"), "id")
 
 
 def inject_defects(rows: DataFrame, seed: int, rate: float) -> DataFrame:
@@ -120,3 +124,53 @@ def defect_injection(spark: SparkSession, data_dir: str, n: int = 1000, seed: in
     clean = clean_admissions(spark, read_table(spark, data_dir, "admissions"), n, seed)
     return inject_defects(clean, seed, rate)
 
+
+
+def rows_with_breaks(df: DataFrame, seed: int) -> tuple[DataFrame, list[str]]:
+    """(rows, required columns): as many made-up rows as ``df`` has, all text, about half of them with one break of the table's types.
+
+    Values lie between the table's own extremes.  Every second row has a
+    ``defect``: a day that does not exist, words for a number, or nothing in a
+    column that is never empty in ``df``; ``column_name`` and ``raw_value`` tell where.
+    """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    text = [c for c, t in types.items() if t == "string"]
+    dated = [c for c, t in types.items() if t.startswith(("date", "timestamp"))]
+    numeric = [c for c in types if c not in text and c not in dated]
+    about = df.agg(F.count("*").alias("n"), *[F.struct(F.count(F.col(c)).alias("filled"), F.min(c).cast("string").alias("low"), F.max(c).cast("string").alias("high")).alias(c)
+                                              for c in types]).first()
+    required = [c for c in types if about["n"] and about[c]["filled"] == about["n"]]
+
+    def value(c: str) -> Column:
+        u, low, high = _u(seed, c), F.lit(about[c]["low"] or ("2024-01-01" if c in dated else "0")), F.lit(about[c]["high"] or ("2024-12-31" if c in dated else "9"))
+        if c in text:
+            return F.concat(F.lit(f"{c} "), F.floor(u * 1000).cast("string"))
+        if c in dated:
+            return F.date_add(low.cast("date"), F.floor(u * (F.datediff(high.cast("date"), low.cast("date")) + 1)).cast("int")).cast(types[c]).cast("string")
+        return (low.cast("double") + u * (high.cast("double") - low.cast("double"))).cast(types[c]).cast("string")
+
+    broken = {"invalid_date": (dated, "2023-02-30"), "not_a_number": (numeric, "twelve"), "missing_required": (required, "")}
+    kinds = [F.struct(F.lit(kind).alias("defect"), F.element_at(F.array(*map(F.lit, columns)), (F.floor(_u(seed, kind) * len(columns)) + 1).cast("int")).alias("column_name"),
+                      F.lit(raw).alias("raw_value")) for kind, (columns, raw) in broken.items() if columns]
+    turn = (F.expr("(id div 2)") % max(len(kinds), 1) + 1).cast("int")
+    break_ = F.when(F.col("id") % 2 == 1, F.element_at(F.array(*kinds), turn)) if kinds else F.lit(None).cast("struct<defect:string,column_name:string,raw_value:string>")
+    made = df.sparkSession.range(about["n"]).withColumn("_b", break_)
+    return made.select((F.col("id") + 1).alias("row_no"), *[F.when(F.col("_b.column_name") == c, F.col("_b.raw_value")).otherwise(value(c)).alias(c) for c in types],
+                       F.coalesce("_b.defect", F.lit("none")).alias("defect"), "_b.column_name", "_b.raw_value"), required
+
+
+def invalid_data_files(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Test files with rows that break their table's types and required columns, and whether a typed load rejects each row."""
+    store, results = TableStore.for_run(spark, "invalid_data_files", out_dir), []
+    for name in ("admissions", "outlet_loads", "plan_months"):
+        table = read_table(spark, data_dir, name)
+        rows, required = rows_with_breaks(table, seed)
+        path = store.write_csv(name, rows.select("row_no", *table.columns))
+        schema = ", ".join(["row_no bigint"] + [f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields])
+        # stored with all columns: a reader checks the types only of those that are asked for
+        loaded = store.overwrite(f"{name}_loaded", read_delimited(spark, path, schema, header=True))
+        missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required], F.col(CORRUPT).isNotNull())
+        status = loaded.select("row_no", F.when(missing, "rejected").otherwise("loaded").alias("status"))
+        results.append(rows.select(F.lit(name).alias("table_name"), "row_no", "defect", "column_name", "raw_value").join(status, "row_no")
+                       .select("table_name", "row_no", "defect", "column_name", "raw_value", "status"))
+    return reduce(DataFrame.unionByName, results)
