@@ -29,11 +29,12 @@ def coarsenings() -> dict[str, list[Column]]:
 def exposed_groups(people: DataFrame, choices: list[tuple[int, ...]]) -> DataFrame:
     """(choice, released values, rows) of the groups with too few patients, for each choice of levels by its number."""
     forms = coarsenings()
-    shown = F.explode(F.array(*[F.struct(F.lit(i).alias("choice"), *[own[level].alias(name) for level, (name, own) in zip(levels, forms.items())])
-                                for i, levels in enumerate(choices)]))
+    levels = F.explode(F.array(*[F.struct(F.lit(i).alias("choice"), *[F.lit(level).alias(name) for level, name in zip(choice, forms)]) for i, choice in enumerate(choices)]))
+    tried = people.select("patient", "rows", *[F.array(*own).alias(f"_{name}") for name, own in forms.items()]).select("*", levels.alias("level"))
     values = ["choice", *forms]
+    shown = tried.select("patient", "rows", "level.choice", *[F.get(f"_{name}", F.col(f"level.{name}")).alias(name) for name in forms])
     # patients are told apart before they are counted, so that one large group is no single task
-    each = people.select("patient", "rows", shown.alias("s")).select("patient", "rows", "s.*").groupBy(*values, "patient").agg(F.sum("rows").alias("rows"))
+    each = shown.groupBy(*values, "patient").agg(F.sum("rows").alias("rows"))
     return each.groupBy(*values).agg(F.count("*").alias("patients"), F.sum("rows").alias("rows")).where(F.col("patients") < FEWEST_PATIENTS).drop("patients")
 
 
