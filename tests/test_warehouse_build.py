@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from wharf.plans import outlet, product, sellout, sellout_mart
 from wharf.sources.store import TableStore
 from wharf.sources.tables import read_table
 
 
 def same(a, b):
+    """Equal columns, and equal rows by their number and the sum of their hashes."""
     assert a.columns == b.columns
-    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    rows = [df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in (a, b)]
+    assert rows[0] == rows[1]
 
 
 def test_tables_match_their_jobs_and_stay(spark, tmp_path):
