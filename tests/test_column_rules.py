@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
 
+from wharf.operators.value_rules import column_values, references, rows_breaking, unknown_values
 from wharf.plans import column_rules
 from wharf.sources.store import TableStore
 
@@ -58,3 +60,21 @@ def test_breaking_rows_are_kept_with_their_rule(spark, tmp_path):
     rejects = TableStore(spark, str(tmp_path)).read("value_rule_rejects").groupBy("rule_name", "column_name").count().collect()
     assert {(r["rule_name"], r["column_name"]): r["count"] for r in rejects} == {(r["rule_name"], r["column_name"]): r["violations"] for r in rules if r["violations"]}
     assert {r["rule_type"] for r in rules} == {"PATTERN", "REFERENTIAL"}
+
+
+def test_rows_of_a_table_stay_where_they_are(spark):
+    # made-up codes; joins of two large tables are planned, as for tables that are too large to send
+    lines = spark.createDataFrame([(i, f" 00{i % 7} " if i % 2 else None) for i in range(100)], "i int, code string")
+    codes = spark.createDataFrame([(str(i),) for i in range(1, 6)], "code string")
+    values = column_values(lines, "lines").unionByName(column_values(codes, "codes"))
+    rule = {"rule_name": "R", "rule_type": "REFERENTIAL", "table_name": "lines", "column_name": "code", "target": "codes.code"}
+    unknown = unknown_values(values, [rule], references(values, [("codes", "code")])).localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = rows_breaking(lines, [rule], unknown)
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        got = sorted((json.loads(r["record"])["i"], r["value"]) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [(i, f"00{i % 7}") for i in range(100) if i % 2 and i % 7 in (0, 6)]

@@ -16,6 +16,8 @@ from wharf.functions.parsing import strip_zeros
 
 #: Percentage of a column's values that must keep to a rule.
 COMMON = 95
+#: Values that are sent to all tasks at most.
+SENT_VALUES = 1_000_000
 
 
 def shape(value: Column) -> Column:
@@ -62,19 +64,31 @@ def suggest_value_rules(values: DataFrame, targets: list[tuple[str, str]]) -> Da
     return _common(shapes, checked, "PATTERN").unionByName(_common(held, checked, "REFERENTIAL"))
 
 
-def rows_breaking(df: DataFrame, rules: list[dict], keys: DataFrame) -> DataFrame:
+def unknown_values(values: DataFrame, rules: list[dict], keys: DataFrame) -> DataFrame:
+    """(rule_name, value): the different values that break each REFERENTIAL rule, from :func:`column_values` and :func:`references`."""
+    asked = values.sparkSession.createDataFrame([(r["rule_name"], r["table_name"], r["column_name"], r["target"]) for r in rules if r["rule_type"] == "REFERENTIAL"],
+                                                "rule_name string, table_name string, column_name string, target string")
+    checked = values.join(F.broadcast(asked), ["table_name", "column_name"]).withColumn("key", strip_zeros("value"))
+    return checked.join(keys, ["target", "key"], "left_anti").select("rule_name", "value")
+
+
+def rows_breaking(df: DataFrame, rules: list[dict], unknown: DataFrame) -> DataFrame:
     """(rule_name, column_name, value, record): every row of ``df`` that breaks one of its rules, as JSON.
 
-    ``rules`` are at most a few for each column; ``keys`` are the :func:`references`.
+    ``rules`` are at most a few for each column; ``unknown`` are the stored
+    :func:`unknown_values`.  While these are few, they go to the rows, and no row
+    of ``df`` is moved.
     """
-    record = F.to_json(F.struct("*")).alias("record")
+    record = F.to_json(F.struct(*[df[c] for c in df.columns])).alias("record")
     patterns = [F.when(shape(filled(r["column_name"])) != r["target"], F.struct(
         F.lit(r["rule_name"]).alias("rule_name"), F.lit(r["column_name"]).alias("column_name"), filled(r["column_name"]).alias("value")))
         for r in rules if r["rule_type"] == "PATTERN"]
     found = [df.select(record, F.explode(F.array_compact(F.array(*patterns))).alias("b")).select("b.*", "record")] if patterns else []
+    sizes = {r["rule_name"]: r["count"] for r in unknown.groupBy("rule_name").count().collect()}
     for r in rules:
         if r["rule_type"] == "REFERENTIAL":
-            known = keys.where(F.col("target") == r["target"]).select("key")
-            rows = df.select(F.lit(r["rule_name"]).alias("rule_name"), F.lit(r["column_name"]).alias("column_name"), filled(r["column_name"]).alias("value"), record)
-            found.append(rows.where(F.col("value").isNotNull()).join(known, strip_zeros("value") == known["key"], "left_anti"))
+            own = unknown.where(F.col("rule_name") == r["rule_name"]).select(F.col("value").alias("_unknown"))
+            own = F.broadcast(own) if sizes.get(r["rule_name"], 0) <= SENT_VALUES else own
+            found.append(df.join(own, filled(r["column_name"]) == F.col("_unknown")).select(
+                F.lit(r["rule_name"]).alias("rule_name"), F.lit(r["column_name"]).alias("column_name"), F.col("_unknown").alias("value"), record))
     return reduce(DataFrame.unionByName, found)

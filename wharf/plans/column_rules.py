@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wharf.operators.value_rules import column_values, references, rows_breaking, suggest_value_rules, text_columns
+from wharf.operators.value_rules import column_values, references, rows_breaking, suggest_value_rules, text_columns, unknown_values
 from wharf.plans.masking import column_tags, compliance_rules
 from wharf.plans.profiling import OUTLET_KINDS, SELLOUT_KINDS
 from wharf.sources.store import TableStore
@@ -33,8 +33,8 @@ def pattern_referential_rules(spark: SparkSession, data_dir: str, out_dir: str |
     rules = store.overwrite("value_rules", suggest_value_rules(values, MASTER_KEYS).select(
         name.alias("rule_name"), "rule_type", "table_name", "column_name", "target", severity.alias("severity"), "checked", "violations"))
     broken = [r.asDict() for r in rules.where("violations > 0").collect()]
-    keys = references(values, MASTER_KEYS)
-    rejects = [rows_breaking(df, own, keys) for name, df in tables.items() if (own := [r for r in broken if r["table_name"] == name])]
+    unknown = store.overwrite("unknown_values", unknown_values(values, broken, references(values, MASTER_KEYS)))
+    rejects = [rows_breaking(df, own, unknown) for name, df in tables.items() if (own := [r for r in broken if r["table_name"] == name])]
     if rejects:
         store.overwrite("value_rule_rejects", reduce(DataFrame.unionByName, rejects))
     return rules
