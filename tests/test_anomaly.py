@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from wharf.operators.anomaly import neighbours
 from wharf.operators.anomaly.covariance import _det, fit_mcd
@@ -122,3 +123,11 @@ def test_tree_neighbours_give_the_exact_factor_for_nearly_all_rows(spark, monkey
     want = local_outlier_factor(nearest_neighbours(_frame(spark, x), "admission_id", columns, 20)).toPandas().set_index("qid")["lof"].sort_index()
     got = local_outlier_factor(near_neighbours(_frame(spark, x), "admission_id", columns, 20)).toPandas().set_index("qid")["lof"].sort_index()
     assert len(got) == len(x) and (np.abs(got / want - 1) <= 0.05).mean() >= 0.99
+
+
+def test_more_points_give_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TASK_ROWS", 200)
+    x = np.random.default_rng(6).normal(size=(3000, 4))
+    found = near_neighbours(_frame(spark, x), "admission_id", ["a", "b", "c", "d"], 5)
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(per_task) == 3000 * 5 and max(per_task) < 3000 * 5 / 10

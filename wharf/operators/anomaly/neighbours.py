@@ -28,6 +28,8 @@ LEAF_ROWS = 1500
 TASK_ROWS = 50_000
 MOST_PARTS = 4096
 SAMPLED = 64
+#: A neighbour in the list of a point.
+PAIR = np.dtype([("dist", "f8"), ("nid", "i8")])
 
 
 def _local_knn(pdf: pd.DataFrame, features: list[str], k: int) -> pd.DataFrame:
@@ -120,9 +122,28 @@ def _nearest_in_leaves(ids: np.ndarray, x: np.ndarray, k: int, rng: np.random.Ge
             some = np.argpartition(squares, min(count + 8, len(rows) - 1), axis=1)[:, :count + 8]
             distance = np.take_along_axis(squares, some, axis=1)
             best = np.lexsort((ids[rows][some], distance), axis=1)[:, :count]
-            found.append(pd.DataFrame({"qid": np.repeat(ids[rows], count), "nid": ids[rows][np.take_along_axis(some, best, axis=1)].ravel(),
-                                       "dist": np.sqrt(np.take_along_axis(distance, best, axis=1)).ravel()}))
-    return pd.concat(found) if found else pd.DataFrame({"qid": [], "nid": [], "dist": []})
+            pairs = np.empty((len(rows), count), dtype=PAIR)
+            pairs["nid"], pairs["dist"] = ids[rows][np.take_along_axis(some, best, axis=1)], np.sqrt(np.take_along_axis(distance, best, axis=1))
+            found.append(pd.DataFrame({"qid": ids[rows], "near": [p.tobytes() for p in pairs]}))
+    return pd.concat(found) if found else pd.DataFrame({"qid": [], "near": []})
+
+
+def _nearest_of_lists(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k nearest different points in all lists of :func:`_nearest_in_leaves` that a point has."""
+    pdf = pdf.sort_values("qid", kind="stable")
+    lengths = pdf["near"].str.len().to_numpy() // PAIR.itemsize
+    pairs, (qid, row) = np.frombuffer(b"".join(pdf["near"]), dtype=PAIR), np.unique(pdf["qid"].to_numpy(), return_inverse=True)
+    row = np.repeat(row, lengths)
+    column = np.arange(len(row)) - np.searchsorted(row, row)
+    nid, dist = np.full((len(qid), column.max() + 1), -1), np.full((len(qid), column.max() + 1), np.inf)
+    nid[row, column], dist[row, column] = pairs["nid"], pairs["dist"]
+    order = np.lexsort((nid, dist), axis=1)
+    nid, dist = np.take_along_axis(nid, order, axis=1), np.take_along_axis(dist, order, axis=1)
+    new = np.isfinite(dist)
+    new[:, 1:] &= (nid[:, 1:] != nid[:, :-1]) | (dist[:, 1:] != dist[:, :-1])
+    rank = np.cumsum(new, axis=1)
+    at = np.nonzero(new & (rank <= k))
+    return pd.DataFrame({"qid": qid[at[0]], "nid": nid[at], "dist": dist[at], "rank": rank[at]})
 
 
 def near_neighbours(df: DataFrame, id_col: str, features: list[str], k: int, seed: int = 42, trees: int = 8) -> DataFrame:
@@ -131,7 +152,9 @@ def near_neighbours(df: DataFrame, id_col: str, features: list[str], k: int, see
     Each tree of random cuts deals all points into leaves of at most
     ``LEAF_ROWS``, and a point is compared with those of its leaf.  What one
     tree separates, others keep together.  The upper cuts come from a bounded
-    sample and deal the points to tasks; the tasks go on by themselves.
+    sample and deal the points to tasks; the tasks go on by themselves.  A
+    tree gives one packed list for each point, and the lists of a point are
+    merged, so no single pair is sorted or moved.
     """
     pts, copies = _set_copies_aside(df, id_col, features, k)
     depth = int(np.log2(np.clip(pts.count() // TASK_ROWS, 1, MOST_PARTS)))
@@ -152,8 +175,12 @@ def near_neighbours(df: DataFrame, id_col: str, features: list[str], k: int, see
         return _nearest_in_leaves(pdf["_id"].to_numpy(), pdf[features].to_numpy(dtype=float), k, np.random.default_rng([seed, 1, *map(int, key)]))
 
     schema = ", ".join(["_id bigint"] + [f"`{c}` double" for c in features] + ["_tree int", "_part bigint"])
-    dealt = spread_groups(pts.mapInPandas(deal, schema), ["_tree", "_part"], trees << depth)
-    return _top_k(dealt.groupBy("_tree", "_part").applyInPandas(search, "qid bigint, nid bigint, dist double"), k).unionByName(copies)
+    # as many parts as groups: a task holds no more when there are more points
+    parts = trees << depth
+    dealt = pts.mapInPandas(deal, schema).repartition(parts, "_tree", "_part")
+    lists = dealt.groupBy("_tree", "_part").applyInPandas(search, "qid bigint, near binary")
+    met = lists.withColumn("_part", F.pmod(F.xxhash64("qid"), F.lit(parts))).repartition(parts, "_part").groupBy("_part")
+    return met.applyInPandas(lambda pdf: _nearest_of_lists(pdf, k), "qid bigint, nid bigint, dist double, rank int").unionByName(copies)
 
 
 def _search(pts: DataFrame, features: list[str], k: int, seed: int, block_rows: int) -> DataFrame:
