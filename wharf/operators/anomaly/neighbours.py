@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from wharf.operators.grouping import spread_groups
 from wharf.operators.sampling import row_hash
 
-#: Points compared with each other, dealt to one task on average, parts of one tree at most, and points sampled for each part.
+#: Points compared with each other, dealt to one task on average, trees within a part, parts of one tree at most, and points sampled for each part.
 LEAF_ROWS = 1500
 TASK_ROWS = 50_000
+PART_TREES = 3
 MOST_PARTS = 4096
 SAMPLED = 64
 #: A neighbour in the list of a point.
@@ -107,54 +108,73 @@ def _random_cuts(x: np.ndarray, depth: int, rng: np.random.Generator) -> tuple[n
     return directions, cuts
 
 
-def _nearest_in_leaves(ids: np.ndarray, x: np.ndarray, k: int, rng: np.random.Generator) -> pd.DataFrame:
-    """The k nearest points within leaves of at most ``LEAF_ROWS``, which random cuts through the middle leave of ``x``."""
-    waiting, found = [np.arange(len(x))], []
+def _nearest_in_leaves(ids: np.ndarray, x: np.ndarray, k: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and distances of the k nearest points of each row within leaves of at most ``LEAF_ROWS``, which random cuts through the middle leave of ``x``.
+
+    A row with fewer points in its leaf has infinite distances in the places left over.
+    """
+    nid, dist, waiting = np.full((len(x), k), -1), np.full((len(x), k), np.inf), [np.arange(len(x))]
     while waiting:
         rows = waiting.pop()
         if len(rows) > LEAF_ROWS:
             order = rows[np.argsort(x[rows] @ rng.normal(size=x.shape[1]), kind="stable")]
             waiting += [order[:len(order) // 2], order[len(order) // 2:]]
         elif len(rows) > 1:
-            near, count = x[rows], min(k, len(rows) - 1)
-            squares = sum((near[:, None, j] - near[None, :, j]) ** 2 for j in range(x.shape[1]))
-            np.fill_diagonal(squares, np.inf)
-            some = np.argpartition(squares, min(count + 8, len(rows) - 1), axis=1)[:, :count + 8]
-            distance = np.take_along_axis(squares, some, axis=1)
-            best = np.lexsort((ids[rows][some], distance), axis=1)[:, :count]
-            pairs = np.empty((len(rows), count), dtype=PAIR)
-            pairs["nid"], pairs["dist"] = ids[rows][np.take_along_axis(some, best, axis=1)], np.sqrt(np.take_along_axis(distance, best, axis=1))
-            found.append(pd.DataFrame({"qid": ids[rows], "near": [p.tobytes() for p in pairs]}))
-    return pd.concat(found) if found else pd.DataFrame({"qid": [], "near": []})
+            near, count = x[rows] - x[rows].mean(axis=0), min(k, len(rows) - 1)
+            # squared distances but for a constant of each row, from one matrix product: they choose some points, which are then measured exactly
+            rough = np.einsum("ij,ij->i", near, near) - 2 * (near @ near.T)
+            np.fill_diagonal(rough, np.inf)
+            some = np.argpartition(rough, min(count + 8, len(rows) - 1), axis=1)[:, :count + 8]
+            squares = sum((column[:, None] - column[some]) ** 2 for column in x[rows].T.copy())
+            squares[some == np.arange(len(rows))[:, None]] = np.inf
+            best = np.lexsort((ids[rows][some], squares), axis=1)[:, :count]
+            nid[rows, :count] = ids[rows][np.take_along_axis(some, best, axis=1)]
+            dist[rows, :count] = np.sqrt(np.take_along_axis(squares, best, axis=1))
+    return nid, dist
+
+
+def _nearest_different(nid: np.ndarray, dist: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, id, distance, rank) of the k nearest different points in each row of ``nid``, which may name a point repeatedly."""
+    order = np.lexsort((nid, dist), axis=1)
+    nid, dist = np.take_along_axis(nid, order, axis=1), np.take_along_axis(dist, order, axis=1)
+    new = np.isfinite(dist)
+    new[:, 1:] &= (nid[:, 1:] != nid[:, :-1]) | (dist[:, 1:] != dist[:, :-1])
+    rank = np.cumsum(new, axis=1)
+    at = np.nonzero(new & (rank <= k))
+    return at[0], nid[at], dist[at], rank[at]
+
+
+def _nearest_in_part(ids: np.ndarray, x: np.ndarray, k: int, rng: np.random.Generator) -> pd.DataFrame:
+    """One packed list for each point of a part: the k nearest that ``PART_TREES`` trees of random cuts find within it."""
+    found = [_nearest_in_leaves(ids, x, k, rng) for _ in range(PART_TREES if len(x) > LEAF_ROWS else 1)]
+    row, nid, dist, rank = _nearest_different(np.hstack([n for n, _ in found]), np.hstack([d for _, d in found]), k)
+    pairs = np.full((len(x), k), np.array((np.inf, -1), dtype=PAIR))
+    pairs["nid"][row, rank - 1], pairs["dist"][row, rank - 1] = nid, dist
+    return pd.DataFrame({"qid": ids, "near": [p.tobytes() for p in pairs]})
 
 
 def _nearest_of_lists(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k nearest different points in all lists of :func:`_nearest_in_leaves` that a point has."""
+    """The k nearest different points in all lists of :func:`_nearest_in_part` that a point has."""
     pdf = pdf.sort_values("qid", kind="stable")
-    lengths = pdf["near"].str.len().to_numpy() // PAIR.itemsize
     pairs, (qid, row) = np.frombuffer(b"".join(pdf["near"]), dtype=PAIR), np.unique(pdf["qid"].to_numpy(), return_inverse=True)
-    row = np.repeat(row, lengths)
+    row = np.repeat(row, k)
     column = np.arange(len(row)) - np.searchsorted(row, row)
     nid, dist = np.full((len(qid), column.max() + 1), -1), np.full((len(qid), column.max() + 1), np.inf)
     nid[row, column], dist[row, column] = pairs["nid"], pairs["dist"]
-    order = np.lexsort((nid, dist), axis=1)
-    nid, dist = np.take_along_axis(nid, order, axis=1), np.take_along_axis(dist, order, axis=1)
-    new = np.isfinite(dist)
-    new[:, 1:] &= (nid[:, 1:] != nid[:, :-1]) | (dist[:, 1:] != dist[:, :-1])
-    rank = np.cumsum(new, axis=1)
-    at = np.nonzero(new & (rank <= k))
-    return pd.DataFrame({"qid": qid[at[0]], "nid": nid[at], "dist": dist[at], "rank": rank[at]})
+    row, nid, dist, rank = _nearest_different(nid, dist, k)
+    return pd.DataFrame({"qid": qid[row], "nid": nid, "dist": dist, "rank": rank})
 
 
-def near_neighbours(df: DataFrame, id_col: str, features: list[str], k: int, seed: int = 42, trees: int = 8) -> DataFrame:
+def near_neighbours(df: DataFrame, id_col: str, features: list[str], k: int, seed: int = 42, trees: int = 4) -> DataFrame:
     """(qid, nid, dist, rank) as :func:`nearest_neighbours`, nearly always the same rows, with bounded work per row.
 
-    Each tree of random cuts deals all points into leaves of at most
-    ``LEAF_ROWS``, and a point is compared with those of its leaf.  What one
-    tree separates, others keep together.  The upper cuts come from a bounded
-    sample and deal the points to tasks; the tasks go on by themselves.  A
-    tree gives one packed list for each point, and the lists of a point are
-    merged, so no single pair is sorted or moved.
+    Each of ``trees`` sets of random cuts deals all points to tasks; these
+    cuts come from a bounded sample.  A task goes on cutting its part by
+    itself, in ``PART_TREES`` different ways, down to leaves of at most
+    ``LEAF_ROWS``, and a point is compared with those of its leaves.  What one
+    tree separates, others keep together.  A task gives one packed list for
+    each of its points, and the lists of a point are merged, so no single pair
+    is sorted or moved.
     """
     pts, copies = _set_copies_aside(df, id_col, features, k)
     depth = int(np.log2(np.clip(pts.count() // TASK_ROWS, 1, MOST_PARTS)))
@@ -172,7 +192,7 @@ def near_neighbours(df: DataFrame, id_col: str, features: list[str], k: int, see
 
     def search(key, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_id")
-        return _nearest_in_leaves(pdf["_id"].to_numpy(), pdf[features].to_numpy(dtype=float), k, np.random.default_rng([seed, 1, *map(int, key)]))
+        return _nearest_in_part(pdf["_id"].to_numpy(), pdf[features].to_numpy(dtype=float), k, np.random.default_rng([seed, 1, *map(int, key)]))
 
     schema = ", ".join(["_id bigint"] + [f"`{c}` double" for c in features] + ["_tree int", "_part bigint"])
     # as many parts as groups: a task holds no more when there are more points
