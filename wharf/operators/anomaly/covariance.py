@@ -3,14 +3,15 @@
 All rows are dealt into groups of bounded size.  Random starts run in every
 group, refined by concentration steps inside it.  The best fits of all groups
 are then refined together on the whole table, until the best determinant no
-longer falls.  There, one step is two passes for all fits at once: the
-h/N-quantile of each fit's Mahalanobis distances, then the sums of x and x x'
-of the rows at or below it.  The p x p matrices are the only state brought to
-the driver.
+longer falls.  There, one step is three passes for all fits at once: two count
+rows by distance to find the h-th smallest Mahalanobis distance of each fit, one
+sums x and x x' of the rows at or below it.  Only these counts and the p x p
+matrices are brought to the driver.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import count
 
 import numpy as np
@@ -39,7 +40,7 @@ def with_distance(pts: DataFrame, features: list[str], location: np.ndarray, pre
     def distance(batches):
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=float) - mu
-            d2 = np.einsum("ij,jk,ik->i", x, prec, x)
+            d2 = np.einsum("ij,ij->i", x @ prec, x)
             yield pd.concat([pdf[keep].reset_index(drop=True), pd.Series(d2, name=out)], axis=1)
 
     schema = ", ".join([f"`{c}` {types[c]}" for c in keep] + [f"`{out}` double"])
@@ -67,7 +68,7 @@ def _c_steps(x: np.ndarray, h: int, mu, cov, steps: int):
     det = np.inf
     for _ in range(steps):
         prec = np.linalg.pinv(cov)
-        d = np.einsum("ij,jk,ik->i", x - mu, prec, x - mu)
+        d = np.einsum("ij,ij->i", (x - mu) @ prec, x - mu)
         idx = np.argsort(d, kind="stable")[:h]
         mu, cov = _fit(x[idx])
         new_det = _det(cov)
@@ -118,26 +119,52 @@ def _group_fits(pts: DataFrame, features: list[str], n: int, h_share: float, see
     return [(np.array(r["location"]), np.array(r["covariance"]).reshape(len(features), -1)) for r in fits]
 
 
-def _concentrate(pts: DataFrame, features: list[str], fits: list[tuple], share: float, accuracy: int) -> list[tuple]:
-    """One concentration step on all rows for each (location, covariance): (log determinant, location, covariance)."""
-    p, models = len(features), [(mu, np.linalg.pinv(cov)) for mu, cov in fits]
+def _distances(x: np.ndarray, models: list[tuple]) -> np.ndarray:
+    """Squared Mahalanobis distances of the rows of ``x``, a column for each (location, precision)."""
+    return np.stack([np.abs(np.einsum("ij,ij->i", (x - mu) @ prec, x - mu)) for mu, prec in models], axis=1)
 
-    def distances(x: np.ndarray) -> np.ndarray:
-        return np.stack([np.einsum("ij,jk,ik->i", x - mu, prec, x - mu) for mu, prec in models], axis=1)
 
-    def measure(batches):
-        for pdf in batches:
-            yield pd.DataFrame(distances(pdf[features].to_numpy(dtype=float)), columns=names)
+def _cuts(pts: DataFrame, features: list[str], models: list[tuple], rank: int) -> np.ndarray:
+    """For each model, the ``rank``-th smallest distance of all rows, rounded up by less than one part in 2 ** 18.
 
-    names = [f"d{i}" for i in range(len(models))]
-    cuts = pts.mapInPandas(measure, ", ".join(f"{c} double" for c in names)).agg(*[F.percentile_approx(c, share, accuracy).alias(c) for c in names]).first()
+    The bits of doubles that are not negative are in the order of their values.
+    The first pass counts rows by the leading bits of their distances; the second
+    divides the bin that holds the rank.  A task gives counts only, however many rows it reads.
+    """
+    chosen, before = np.zeros(len(models), dtype=np.int64), np.zeros(len(models), dtype=np.int64)
+    for wider, shift in ((63, 46), (46, 34)):
+
+        def bins(batches):
+            found = [Counter() for _ in models]
+            for pdf in batches:
+                for i, bits in enumerate(_distances(pdf[features].to_numpy(dtype=float), models).T.copy().view(np.int64)):
+                    values, counts = np.unique(bits[bits >> wider == chosen[i]] >> shift, return_counts=True)
+                    found[i].update(dict(zip(values.tolist(), counts.tolist())))
+            yield pd.DataFrame([(i, b, n) for i, counts in enumerate(found) for b, n in counts.items()], columns=["fit", "bin", "n"])
+
+        counted = pts.mapInPandas(bins, "fit int, bin bigint, n bigint").groupBy("fit", "bin").agg(F.sum("n").alias("n")).toPandas().sort_values(["fit", "bin"])
+        following = chosen.copy()
+        for i, rows in counted.groupby("fit"):
+            reached = before[i] + rows["n"].to_numpy().cumsum()
+            at = np.searchsorted(reached, rank)
+            following[i], before[i] = rows["bin"].iloc[at], reached[at] - rows["n"].iloc[at]
+        chosen = following
+    return (((chosen + 1) << shift) - 1).view(np.float64)
+
+
+def _concentrate(pts: DataFrame, features: list[str], fits: list[tuple], h: int) -> list[tuple]:
+    """One concentration step on all rows for each (location, covariance): (log determinant, location, covariance)."""
+    p, models = len(features), [(mu, np.linalg.pinv(cov)) for mu, cov in fits]
+    cuts = _cuts(pts, features, models, h)
 
     def sums(batches):
+        found = np.zeros((len(models), 1 + p + p * p))
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=float)
-            for i, inside in enumerate((distances(x) <= np.array(cuts)).T):
+            for i, inside in enumerate((_distances(x, models) <= cuts).T):
                 near = x[inside]
-                yield pd.DataFrame({"fit": i, "place": np.arange(1 + p + p * p), "total": np.concatenate([[len(near)], near.sum(axis=0), (near.T @ near).ravel()])})
+                found[i] += np.concatenate([[len(near)], near.sum(axis=0), (near.T @ near).ravel()])
+        yield pd.DataFrame({"fit": np.repeat(np.arange(len(models)), found.shape[1]), "place": np.tile(np.arange(found.shape[1]), len(models)), "total": found.ravel()})
 
     totals = np.zeros((len(models), 1 + p + p * p))
     for r in pts.mapInPandas(sums, "fit int, place int, total double").groupBy("fit", "place").agg(F.sum("total").alias("total")).collect():
@@ -150,7 +177,7 @@ def _concentrate(pts: DataFrame, features: list[str], fits: list[tuple], share:
     return out
 
 
-def fit_mcd(df: DataFrame, features: list[str], seed: int = 42, starts: int = 500, keep: int = 10, accuracy: int = 100000,
+def fit_mcd(df: DataFrame, features: list[str], seed: int = 42, starts: int = 500, keep: int = 10,
             tolerance: float = 1e-6):
     """(location, covariance, h) of the minimum-covariance-determinant fit of ``df``'s ``features``.
 
@@ -162,7 +189,7 @@ def fit_mcd(df: DataFrame, features: list[str], seed: int = 42, starts: int = 50
     h = (n + len(features) + 1) // 2
     fits, best = _group_fits(pts, features, n, h / n, seed, starts, keep), (np.inf, None, None)
     for step in count(1):
-        stepped = sorted(_concentrate(pts, features, fits, h / n, accuracy), key=lambda f: f[0])
+        stepped = sorted(_concentrate(pts, features, fits, h), key=lambda f: f[0])
         fallen, best = best[0] - stepped[0][0], min(best, stepped[0], key=lambda f: f[0])
         if step > 2 and not fallen > tolerance:
             return best[1], best[2], h
