@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from wharf.operators.anomaly import neighbours
-from wharf.operators.anomaly.covariance import _cuts, _det, fit_mcd
+from wharf.operators.anomaly.covariance import _cuts, _det, _packed, fit_mcd
 from wharf.operators.anomaly.forest import fit_forest, quantile_cut, score_forest
 from wharf.operators.anomaly.itree import average_path, fit_forest_local, isolation_scores
 from wharf.operators.anomaly.neighbours import local_outlier_factor, near_neighbours, nearest_neighbours
@@ -89,7 +89,7 @@ def test_half_of_all_rows_lies_within_the_cut_of_each_fit(spark):
     x = np.random.default_rng(9).normal(size=(30_000, 4))
     x[:10_000] = x[0]
     models = [(np.zeros(4), np.eye(4)), (x[0], np.eye(4)), (np.ones(4), np.eye(4) + 0.5)]
-    cuts = _cuts(_frame(spark, x), ["a", "b", "c", "d"], models, 15_001)
+    cuts = _cuts(_packed(_frame(spark, x), ["a", "b", "c", "d"]), models, 15_001)
     for cut, (mu, precision) in zip(cuts, models):
         exact = np.sort(np.einsum("ij,jk,ik->i", x - mu, precision, x - mu))[15_000]
         assert exact * (1 - 1e-12) <= cut <= exact * (1 + 2 ** -18)

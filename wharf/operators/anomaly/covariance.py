@@ -124,7 +124,24 @@ def _distances(x: np.ndarray, models: list[tuple]) -> np.ndarray:
     return np.stack([np.abs(np.einsum("ij,ij->i", (x - mu) @ prec, x - mu)) for mu, prec in models], axis=1)
 
 
-def _cuts(pts: DataFrame, features: list[str], models: list[tuple], rank: int) -> np.ndarray:
+def _packed(pts: DataFrame, features: list[str]) -> DataFrame:
+    """The points as blocks of numbers, which the many passes over all rows read without converting each value."""
+
+    def pack(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"block": [pdf[features].to_numpy(dtype=float).tobytes()]})
+
+    return pts.select(*features).mapInPandas(pack, "block binary").checkpoint(eager=True)
+
+
+def _points(batches, p: int):
+    """The blocks of :func:`_packed` as arrays of ``p`` columns."""
+    for pdf in batches:
+        for block in pdf["block"]:
+            yield np.frombuffer(block).reshape(-1, p)
+
+
+def _cuts(blocks: DataFrame, models: list[tuple], rank: int) -> np.ndarray:
     """For each model, the ``rank``-th smallest distance of all rows, rounded up by less than one part in 2 ** 18.
 
     The bits of doubles that are not negative are in the order of their values.
@@ -136,13 +153,13 @@ def _cuts(pts: DataFrame, features: list[str], models: list[tuple], rank: int) -
 
         def bins(batches):
             found = [Counter() for _ in models]
-            for pdf in batches:
-                for i, bits in enumerate(_distances(pdf[features].to_numpy(dtype=float), models).T.copy().view(np.int64)):
+            for x in _points(batches, len(models[0][0])):
+                for i, bits in enumerate(_distances(x, models).T.copy().view(np.int64)):
                     values, counts = np.unique(bits[bits >> wider == chosen[i]] >> shift, return_counts=True)
                     found[i].update(dict(zip(values.tolist(), counts.tolist())))
             yield pd.DataFrame([(i, b, n) for i, counts in enumerate(found) for b, n in counts.items()], columns=["fit", "bin", "n"])
 
-        counted = pts.mapInPandas(bins, "fit int, bin bigint, n bigint").groupBy("fit", "bin").agg(F.sum("n").alias("n")).toPandas().sort_values(["fit", "bin"])
+        counted = blocks.mapInPandas(bins, "fit int, bin bigint, n bigint").groupBy("fit", "bin").agg(F.sum("n").alias("n")).toPandas().sort_values(["fit", "bin"])
         following = chosen.copy()
         for i, rows in counted.groupby("fit"):
             reached = before[i] + rows["n"].to_numpy().cumsum()
@@ -152,22 +169,21 @@ def _cuts(pts: DataFrame, features: list[str], models: list[tuple], rank: int) -
     return (((chosen + 1) << shift) - 1).view(np.float64)
 
 
-def _concentrate(pts: DataFrame, features: list[str], fits: list[tuple], h: int) -> list[tuple]:
+def _concentrate(blocks: DataFrame, fits: list[tuple], h: int) -> list[tuple]:
     """One concentration step on all rows for each (location, covariance): (log determinant, location, covariance)."""
-    p, models = len(features), [(mu, np.linalg.pinv(cov)) for mu, cov in fits]
-    cuts = _cuts(pts, features, models, h)
+    p, models = len(fits[0][0]), [(mu, np.linalg.pinv(cov)) for mu, cov in fits]
+    cuts = _cuts(blocks, models, h)
 
     def sums(batches):
         found = np.zeros((len(models), 1 + p + p * p))
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
+        for x in _points(batches, p):
             for i, inside in enumerate((_distances(x, models) <= cuts).T):
                 near = x[inside]
                 found[i] += np.concatenate([[len(near)], near.sum(axis=0), (near.T @ near).ravel()])
         yield pd.DataFrame({"fit": np.repeat(np.arange(len(models)), found.shape[1]), "place": np.tile(np.arange(found.shape[1]), len(models)), "total": found.ravel()})
 
     totals = np.zeros((len(models), 1 + p + p * p))
-    for r in pts.mapInPandas(sums, "fit int, place int, total double").groupBy("fit", "place").agg(F.sum("total").alias("total")).collect():
+    for r in blocks.mapInPandas(sums, "fit int, place int, total double").groupBy("fit", "place").agg(F.sum("total").alias("total")).collect():
         totals[r["fit"], r["place"]] = r["total"]
     out = []
     for m, *rest in totals:
@@ -188,8 +204,9 @@ def fit_mcd(df: DataFrame, features: list[str], seed: int = 42, starts: int = 50
     n = pts.count()
     h = (n + len(features) + 1) // 2
     fits, best = _group_fits(pts, features, n, h / n, seed, starts, keep), (np.inf, None, None)
+    blocks = _packed(pts, features)
     for step in count(1):
-        stepped = sorted(_concentrate(pts, features, fits, h), key=lambda f: f[0])
+        stepped = sorted(_concentrate(blocks, fits, h), key=lambda f: f[0])
         fallen, best = best[0] - stepped[0][0], min(best, stepped[0], key=lambda f: f[0])
         if step > 2 and not fallen > tolerance:
             return best[1], best[2], h
