@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from wharf.operators.anomaly import neighbours
@@ -136,6 +137,17 @@ def test_tree_neighbours_give_the_exact_factor_for_nearly_all_rows(spark, monkey
     assert len(got) == len(x) and (np.abs(got / want - 1) <= 0.05).mean() >= 0.99
 
 
+def test_lists_of_neighbours_are_packed_small_and_merged_as_found():
+    # made-up points
+    x, ids = np.random.default_rng(2).normal(size=(1000, 4)), np.arange(1000) + 5_000_000
+    lists = neighbours._nearest_in_part(ids, x, 20, np.random.default_rng(0))
+    merged = neighbours._nearest_of_lists(pd.concat([lists, lists]), 20)
+    want_lof, want = _brute_lof(x, ids, 20)
+    assert (merged["nid"].to_numpy().reshape(-1, 20) == ids[want]).all()
+    packed = pa.Codec("lz4_raw").compress(b"".join(lists["near"]), asbytes=True)
+    assert len(packed) < 0.7 * 16 * 20 * 1000
+
+
 def test_more_points_give_more_tasks_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TASK_ROWS", 200)
     x = np.random.default_rng(6).normal(size=(3000, 4))

@@ -150,13 +150,16 @@ def _nearest_in_part(ids: np.ndarray, x: np.ndarray, k: int, rng: np.random.Gene
     row, nid, dist, rank = _nearest_different(np.hstack([n for n, _ in found]), np.hstack([d for _, d in found]), k)
     pairs = np.full((len(x), k), np.array((np.inf, -1), dtype=PAIR))
     pairs["nid"][row, rank - 1], pairs["dist"][row, rank - 1] = nid, dist
-    return pd.DataFrame({"qid": ids, "near": [p.tobytes() for p in pairs]})
+    # first bytes first, then all second ones: equal bytes side by side take little room when lists move
+    packed = np.ascontiguousarray(pairs.view(np.uint8).reshape(len(x), k, PAIR.itemsize).transpose(0, 2, 1))
+    return pd.DataFrame({"qid": ids, "near": [p.tobytes() for p in packed]})
 
 
 def _nearest_of_lists(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k nearest different points in all lists of :func:`_nearest_in_part` that a point has."""
     pdf = pdf.sort_values("qid", kind="stable")
-    pairs, (qid, row) = np.frombuffer(b"".join(pdf["near"]), dtype=PAIR), np.unique(pdf["qid"].to_numpy(), return_inverse=True)
+    packed = np.frombuffer(b"".join(pdf["near"]), dtype=np.uint8).reshape(len(pdf), PAIR.itemsize, k)
+    pairs, (qid, row) = np.ascontiguousarray(packed.transpose(0, 2, 1)).view(PAIR).ravel(), np.unique(pdf["qid"].to_numpy(), return_inverse=True)
     row = np.repeat(row, k)
     column = np.arange(len(row)) - np.searchsorted(row, row)
     nid, dist = np.full((len(qid), column.max() + 1), -1), np.full((len(qid), column.max() + 1), np.inf)
