sellout_stream_quality_counts: each batch of lines is read and typed once

Symptom: every batch read its landing files three times: for the counts, for the quarantined rows, and again to find which loads it replaces.
Evidence: over 2.26 million lines the query read 13,882,873 rows and took 780 CPU seconds a GB.
Fix: quarantined rows are counted in the same grouping as the other counts, and the batch's counts, one row for each load, are kept until the new version of the table is written.
Effect: at 1 GB of input CPU 1017 -> 938 s, shuffle 4.35 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.02 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3718 -> 3413 s, shuffle 25.48 -> 25.47 GB, spill 16.91 -> 18.67 GB, read 21.46 -> 12.27 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 944 -> 846 s, shuffle 4.32 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.02 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -41,17 +41,19 @@ def quarantine_reason(typed_prefix: str = ""):
     return F.when(reason != "", reason)
 
 
-def split_landing(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_landing(raw: DataFrame, keep_all: bool = False) -> tuple[DataFrame, DataFrame]:
     """(typed good rows, quarantined raw rows with a reason) in one pass each.
 
     Both outputs derive from the same typed projection; the quarantine keeps
     the raw text of every column so the row can be repaired and re-landed.
+    With ``keep_all`` the first output holds every typed row with its
+    ``reason``, so that both kinds can be counted in one pass.
     """
     typed = raw.select(
         *[F.col(c).alias(f"raw_{c}") for c in raw.columns],
         *[e.alias(n) for n, e in zip(TYPED_COLUMNS, _typed_exprs())],
     ).withColumn("reason", quarantine_reason())
-    good = typed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+    good = typed.select(*TYPED_COLUMNS, "reason") if keep_all else typed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
     bad = typed.where(F.col("reason").isNotNull()).select(
         *[F.col(f"raw_{c}").alias(c) for c in raw.columns], "reason")
     return good, bad

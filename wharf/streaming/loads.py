@@ -77,16 +77,15 @@ def load_quality_counts(batch: DataFrame) -> DataFrame:
     A load arrives whole in one landing file, so its counts are complete
     within the batch that carries it.
     """
-    _, bad = split_landing(batch)
+    lines, _ = split_landing(batch, keep_all=True)
     null_key = F.col("dist_code").isNull() | F.col("outlet_code").isNull() | F.col("product_code").isNull()
-    per_run = batch.groupBy("run_id").agg(
+    # rows without a run_id belong to no load that could have quarantined them
+    quarantined = F.col("reason").isNotNull() & F.col("run_id").isNotNull()
+    per_run = lines.groupBy("run_id").agg(
         F.first("file_name").alias("file_name"), F.count(F.lit(1)).alias("rows"),
-        F.count_if(null_key).alias("null_keys"),
+        F.count_if(quarantined).alias("quarantined"), F.count_if(null_key).alias("null_keys"),
         F.count_distinct(F.struct("invoice_no", "line_no")).alias("_lines"))
-    q = bad.groupBy("run_id").agg(F.count(F.lit(1)).alias("quarantined"))
-    return per_run.join(q, "run_id", "left").select(
-        "run_id", "file_name", "rows", F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"),
-        (F.col("rows") - F.col("_lines")).alias("repeated_lines"), "null_keys")
+    return per_run.select("run_id", "file_name", "rows", "quarantined", (F.col("rows") - F.col("_lines")).alias("repeated_lines"), "null_keys")
 
 
 def sellout_quality_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -98,9 +97,13 @@ def sellout_quality_stream(spark: SparkSession, landing_dir: str, table_dir: str
         if counts.is_committed(batch_id):
             return
         current = counts.current(QUALITY_SCHEMA)
-        fresh = load_quality_counts(batch)
-        kept = current.join(fresh.select("run_id"), "run_id", "left_anti")
-        counts.commit(batch_id, kept.unionByName(fresh))
+        # one row for each load of the batch, used twice
+        fresh = load_quality_counts(batch).persist()
+        try:
+            kept = current.join(fresh.select("run_id"), "run_id", "left_anti")
+            counts.commit(batch_id, kept.unionByName(fresh))
+        finally:
+            fresh.unpersist()
 
     return _run(_landing_stream(spark, landing_dir, SELLOUT_RAW_SCHEMA, files_per_batch), handle, checkpoint_dir,
                 available_now)
