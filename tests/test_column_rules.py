@@ -9,6 +9,7 @@ import re
 
 from wharf.operators.value_rules import column_values, references, rows_breaking, unknown_values
 from wharf.plans import column_rules
+from wharf.plans.masking import column_tags, tag_measures
 from wharf.sources.store import TableStore
 
 
@@ -55,6 +56,28 @@ def test_every_column_gets_a_compliance_rule(spark):
     assert any(r["card_values"] for r in rules)
 
 
+def test_compliance_rules_read_every_table_once(spark, monkeypatch):
+    plans, write = [], TableStore.overwrite
+
+    def recorded(store, name, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(store, name, df)
+
+    monkeypatch.setattr(TableStore, "overwrite", recorded)
+    column_rules.card_data_compliance_rules(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    assert {t: "".join(plans).count(f"/{t}.parquet") for t in column_rules.COMPLIANCE_TABLES} == dict.fromkeys(column_rules.COMPLIANCE_TABLES, 1)
+
+
+def test_numbers_measured_together_give_the_same_tags_and_counts(spark):
+    # made-up contacts and a public test card number, missing values, a repeated row, and a table without rows
+    rows = spark.createDataFrame([("a@b.c", "555 123 4567", 1), ("a@b.c", "555 123 4567", 1), (None, "4111 1111 1111 1111", None), ("", None, 2)], "mail string, t string, n int")
+    for df in (rows, rows.limit(0)):
+        measured = df.agg(*tag_measures(df), *column_rules.card_measures(df))
+        for job in (column_tags, column_rules.card_counts):
+            assert job(df, "x", measured).collect() == job(df, "x").collect()
+    assert [tuple(r) for r in column_rules.card_counts(rows, "x").collect()] == [("x", "mail", 3, 0), ("x", "t", 3, 1), ("x", "n", 3, 0)]
+
+
 def test_breaking_rows_are_kept_with_their_rule(spark, tmp_path):
     rules = column_rules.pattern_referential_rules(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", str(tmp_path)).collect()
     rejects = TableStore(spark, str(tmp_path)).read("value_rule_rejects").groupBy("rule_name", "column_name").count().collect()

card_data_compliance_rules: every table is read once for tags and card numbers

Symptom: each of the seven tables was read twice, once for the shapes behind its compliance tags and once for its card numbers.
Evidence: over 0.15 GB the query read 716,094 rows in 14 scans with an exchange each and took 242 CPU seconds a GB.
Fix: both kinds of numbers come from one aggregate for each table; the results, one row a table, are stored and read by both steps.
Effect: at 1 GB of input CPU 1078 -> 1181 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.32 GB, longest task 35 -> 66 s, peak JVM execution memory of a task 34 -> 237 MB; at 6 GB of input CPU 5547 -> 5143 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.07 -> 14.04 GB, longest task 51 -> 77 s, peak JVM execution memory of a task 34 -> 237 MB; with hot keys, at 1 GB of input CPU 907 -> 990 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 1.25 GB, longest task 36 -> 63 s, peak JVM execution memory of a task 34 -> 237 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf.operators.value_rules import column_values, references, rows_breaking, suggest_value_rules, text_columns, unknown_values
-from wharf.plans.masking import column_tags, compliance_rules
+from wharf.plans.masking import column_tags, compliance_rules, tag_measures
 from wharf.plans.profiling import OUTLET_KINDS, SELLOUT_KINDS
 from wharf.sources.store import TableStore
 from wharf.sources.tables import read_table
@@ -74,13 +74,21 @@ def holds_card(text: Column) -> Column:
     return F.when(text.rlike(CARD_LIKE), F.exists(parts, lambda part: F.call_function("luhn_check", F.regexp_replace(part, "[ -]", "")))).otherwise(False)
 
 
-def card_counts(df: DataFrame, table: str) -> DataFrame:
-    """(table_name, column_name, checked, card_values) for every column, in one pass."""
+def card_measures(df: DataFrame) -> list[Column]:
+    """Aggregates that :func:`card_counts` reads: one struct for every column."""
     texts = set(text_columns(df))
-    wide = df.agg(*[F.struct(F.lit(c).alias("column_name"), F.count(F.col(c)).alias("checked"),
-                             (F.count_if(holds_card(F.col(c))) if c in texts else F.lit(0).cast("bigint")).alias("card_values")).alias(f"c{i}")
-                    for i, c in enumerate(df.columns)])
-    return wide.select(F.lit(table).alias("table_name"), F.explode(F.array(*wide.columns)).alias("c")).select("table_name", "c.*")
+    return [F.struct(F.lit(c).alias("column_name"), F.count(F.col(c)).alias("checked"),
+                     (F.count_if(holds_card(F.col(c))) if c in texts else F.lit(0).cast("bigint")).alias("card_values")).alias(f"{c}__cards")
+            for c in df.columns]
+
+
+def card_counts(df: DataFrame, table: str, measured: DataFrame | None = None) -> DataFrame:
+    """(table_name, column_name, checked, card_values) for every column, in one pass.
+
+    ``measured`` is the row of :func:`card_measures`, if the caller has it already.
+    """
+    wide = df.agg(*card_measures(df)) if measured is None else measured
+    return wide.select(F.lit(table).alias("table_name"), F.explode(F.array(*[F.col(f"{c}__cards") for c in df.columns])).alias("c")).select("table_name", "c.*")
 
 
 def card_data_compliance_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,9 +99,14 @@ def card_data_compliance_rules(spark: SparkSession, data_dir: str, out_dir: str
     leave the warehouse as they are: card numbers, or all values of a personal
     column.
     """
+    store = TableStore.for_run(spark, "card_data_compliance_rules", out_dir)
     tables = {name: read_table(spark, data_dir, name) for name in COMPLIANCE_TABLES}
-    counts = reduce(DataFrame.unionByName, [card_counts(df, name) for name, df in tables.items()])
-    tags = reduce(DataFrame.unionByName, [column_tags(df, name) for name, df in tables.items()])
+    # one row of numbers for each table, so that its values are read once for both
+    rows = [df.agg(*tag_measures(df), *card_measures(df)).withColumn("measured_table", F.lit(name)) for name, df in tables.items()]
+    measured = store.overwrite("column_measures", reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows))
+    own = {name: measured.where(F.col("measured_table") == name) for name in tables}
+    counts = reduce(DataFrame.unionByName, [card_counts(df, name, own[name]) for name, df in tables.items()])
+    tags = reduce(DataFrame.unionByName, [column_tags(df, name, own[name]) for name, df in tables.items()])
     cards = F.col("card_values") > 0
     known = F.array_union("tags", F.when(cards, F.array(F.lit("PCI"))).otherwise(F.array().cast("array<string>")))
     standards = F.array_sort(F.when(F.size(known) > 0, F.array_union(known, F.array(F.lit("SOC2")))).otherwise(known))
@@ -101,7 +114,7 @@ def card_data_compliance_rules(spark: SparkSession, data_dir: str, out_dir: str
         counts, ["table_name", "column_name"])
     broken = F.when(F.size("tags") > 0, F.format_string("%s IS NOT NULL", F.col("column_name"))).otherwise(
         F.format_string("CAST(%s AS STRING) RLIKE '%s'", F.col("column_name"), F.lit(CARD_LIKE)))
-    return TableStore.for_run(spark, "card_data_compliance_rules", out_dir).overwrite("compliance_rules", rules.select(
+    return store.overwrite("compliance_rules", rules.select(
         "table_name", "column_name", "checked", "card_values", standards.alias("standards"),
         F.when(cards & (F.size("tags") == 0), "hash_tokenise").otherwise(F.col("masking_technique")).alias("masking_technique"),
         F.when(cards, "HIGH").otherwise(F.col("severity")).alias("severity"),

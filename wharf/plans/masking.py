@@ -120,19 +120,25 @@ HEALTH_NAME_PARTS = ["medical", "medication", "test_result", "blood", "admit", "
 TAGGED_TABLES = ["admissions", "outlet_loads", "sellout_lines"]
 
 
-def column_tags(df: DataFrame, table: str) -> DataFrame:
-    """Per column: share of e-mail-shaped and phone-shaped values, and compliance tags.
-
-    All ratios of a table come from one aggregate pass; the one-row result
-    is turned into one row per column.
-    """
+def tag_measures(df: DataFrame) -> list[Column]:
+    """Aggregates that :func:`column_tags` reads: values of each column, e-mail-shaped and phone-shaped ones."""
     aggs = []
     for c in df.columns:
         v = F.trim(F.col(c).cast("string"))
         phone = (F.length(digits_only(v)).between(8, 12)) & ~v.rlike(r"\p{L}")
         aggs += [F.count(v).alias(f"{c}__n"), F.count_if(v.rlike(ONE_AT_DOT_AFTER)).alias(f"{c}__e"),
                  F.count_if(phone).alias(f"{c}__p")]
-    wide = df.agg(*aggs)
+    return aggs
+
+
+def column_tags(df: DataFrame, table: str, measured: DataFrame | None = None) -> DataFrame:
+    """Per column: share of e-mail-shaped and phone-shaped values, and compliance tags.
+
+    All ratios of a table come from one aggregate pass; the one-row result
+    is turned into one row per column.  ``measured`` is that row, with the
+    columns of :func:`tag_measures`, if the caller has it already.
+    """
+    wide = df.agg(*tag_measures(df)) if measured is None else measured
     rows = []
     for c in df.columns:
         name = c.lower()
